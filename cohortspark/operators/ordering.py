@@ -3,8 +3,9 @@
 A window partitioned by a group key puts each group in one task; a group holding a third of all
 rows (one long stay, one split, one model head) then runs on one core. Here the rows are range
 partitioned on (group, order), so a large group spans many tasks. Each task computes running sums
-of its own block of the group; a small table of block totals (one row per block, at most one
-block per group per task) gives each block its offset, and the group totals.
+of its own block of the group; a table of block totals (one row per group and task holding part
+of it) gives each block its offset, and the group totals. The blocks are checkpointed once so both
+uses agree on them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.session import ensure_checkpoint_dir
+
 
 def running_totals(
     df: DataFrame,
@@ -37,6 +40,11 @@ def running_totals(
     local_w = (Window.partitionBy("_blk", *group_cols).orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in value_names])
+    # Range bounds come from sampling, so two executions of the exchange can cut blocks
+    # differently. The per-row sums and the block totals must see the same blocks: materialise
+    # them once in the checkpoint folder (this also cuts the lineage).
+    ensure_checkpoint_dir(spark)
+    local = local.checkpoint(eager=True)
 
     blocks = local.groupBy("_blk", *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in value_names])
     before_w = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)

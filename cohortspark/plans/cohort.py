@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.functions.columns import safe_name
-from cohortspark.operators import codes, episodes, signals
+from cohortspark.operators import codes, episodes, signals, trajectory
 from cohortspark.session import output_path
 from cohortspark.sources.sinks import write_and_read, write_table
 from cohortspark.sources.tables import read_table
@@ -143,3 +143,22 @@ def approx_lab_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_00
         F.struct(F.lit(c).alias("column"), F.col(f"m_{c}").cast("double").alias("approx_median"),
                  F.col(f"n_{c}").cast("long").alias("n_values")) for c in cols]))
     return row.select(stacked.alias("r")).select("r.*")
+
+
+def trajectory_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lab and vital trajectory features, lazily."""
+    labs = lab_values(spark, data_dir, presets.TRAJECTORY_LABS)
+    vitals = vital_values(spark, data_dir, presets.TRAJECTORY_VITALS)
+    lab_traj = trajectory.trajectory_features(labs, ["charttime", "labevent_id"], domain="lab")
+    vital_traj = trajectory.trajectory_features(vitals, ["charttime", "valuenum"], domain="vital")
+    return lab_traj, vital_traj
+
+
+def trajectory_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per admission and signal, trajectory features of the time-ordered value series; the lab
+    and vital tables are written separately and returned together."""
+    root = output_path(spark, "trajectory_features", out_dir)
+    lab_traj, vital_traj = trajectory_frames(spark, data_dir)
+    labs = write_and_read(lab_traj, f"{root}/lab")
+    vitals = write_and_read(vital_traj, f"{root}/vital")
+    return labs.unionByName(vitals)

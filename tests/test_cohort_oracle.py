@@ -18,6 +18,7 @@ CASES = [
     ("vital_signal_summary", cohort.vital_signal_summary),
     ("lab_item_statistics", cohort.lab_item_statistics),
     ("observation_window_summary", cohort.observation_window_summary),
+    ("trajectory_features", cohort.trajectory_features),
 ]
 
 

@@ -113,16 +113,22 @@ FRACTION_FEATURES: list[str] = [
     "time_below_90", "time_above_38_5", "time_above_120", "time_above_180", "time_below_70",
 ]
 
-# Inclusive burden rules of admission kinetics: signal -> (low, high); value <= low or >= high.
+# Admission-level signals followed across a patient's admissions: model name -> summary column.
+KINETIC_SIGNALS: dict[str, str] = {
+    "Glucose": "Glucose_mean",
+    "Creatinine": "Creatinine_mean",
+    "Lactate": "Lactate_mean",
+    "HeartRate": "Heart_Rate_mean",
+    "SpO2": "SpO2_mean",
+    "SystolicBP": "Non_Invasive_Blood_Pressure_systolic_mean",
+}
+# Inclusive burden rules of admission kinetics: model name -> (low, high); value <= low or >= high.
 BURDEN_RULES: dict[str, tuple[float | None, float | None]] = {
     "SpO2": (90.0, None),
-    "Heart Rate": (None, 120.0),
-    "Non Invasive Blood Pressure systolic": (90.0, None),
+    "HeartRate": (None, 120.0),
+    "SystolicBP": (90.0, None),
     "Glucose": (70.0, 180.0),
 }
-KINETIC_SIGNALS: list[str] = [
-    "Glucose", "Creatinine", "Lactate", "Heart Rate", "SpO2", "Non Invasive Blood Pressure systolic",
-]
 
 # Outcome events and horizons of the horizon model.
 HORIZONS: dict[str, int] = {"24h": 24, "48h": 48, "7d": 7 * 24, "30d": 30 * 24}

@@ -126,11 +126,12 @@ def kinetics(panel: DataFrame, signals: dict[str, str], rules: dict[str, tuple[f
     return back.select(*out)
 
 
-def _event_column(name: str, markers: list[tuple[str, float]]) -> Column:
+def _event_column(markers: list[tuple[str, float]], columns: list[str]) -> Column:
     """True when any marker column reaches its threshold; a null or absent marker is false."""
     expr = F.lit(False)
     for col, thr in markers:
-        expr = expr | F.coalesce(F.col(col) >= F.lit(thr), F.lit(False))
+        if col in columns:
+            expr = expr | F.coalesce(F.col(col) >= F.lit(thr), F.lit(False))
     return expr
 
 

@@ -162,3 +162,21 @@ def trajectory_features(spark: SparkSession, data_dir: str, out_dir: str | None
     labs = write_and_read(lab_traj, f"{root}/lab")
     vitals = write_and_read(vital_traj, f"{root}/vital")
     return labs.unionByName(vitals)
+
+
+def lab_summary_state(events: DataFrame, lab_items: DataFrame) -> DataFrame:
+    """Mergeable per-admission, per-lab state (n, mean, M2, min, max) of a batch of lab results."""
+    values = signals.labeled_lab_values(events, lab_items, presets.LABS)
+    return signals.moment_state(values, [*KEYS, "label"])
+
+
+def merge_lab_summaries(spark: SparkSession, stored_path: str, new_events: DataFrame, lab_items: DataFrame,
+                        out_path: str) -> DataFrame:
+    """Merge a new batch's lab summaries into the stored state exactly, without rescanning the old
+    results: the merged state is written to out_path (the upserted table) and returned as n, min,
+    max, mean and sample std per admission and lab."""
+    keys = [*KEYS, "label"]
+    stored = spark.read.parquet(stored_path)
+    merged = signals.merge_moment_states(stored, lab_summary_state(new_events, lab_items), keys)
+    write_table(merged, out_path)
+    return signals.finish_moment_state(spark.read.parquet(out_path), keys)

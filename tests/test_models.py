@@ -26,7 +26,7 @@ def test_triage_model(spark, data_dir):
     assert ((out.prob >= out.threshold).astype(int) == out.pred).all()
     targets = training.multilabel_targets(spark, data_dir).toPandas().set_index("hadm_id")
     for _, r in out.head(80).iterrows():
-        assert targets.loc[r.hadm_id, f"t{r['head']}"] == r.y
+        assert targets.loc[int(r.hadm_id), f"t{int(r['head'])}"] == int(r.y)
     aucs = _aucs(spark.createDataFrame(out), ["head"])
     assert (aucs.auc.dropna() >= 0.5).all()
 
@@ -56,13 +56,14 @@ def test_diagnostic_folds(spark, data_dir):
 
 def test_horizon_model(spark, data_dir):
     out = modeling.horizon_model(spark, data_dir).toPandas()
+    status = spark.read.parquet(
+        spark.conf.get("spark.checkpoint.dir").replace("file:", "") + "/cohortspark/horizon_model/status").toPandas()
+    assert len(out) > 0, status.to_string()
     assert not out.duplicated(["hadm_id", "event", "horizon"]).any()
     assert out.prob.between(0, 1).all()
     disc = out[out.event == "Discharge"]
     aucs = _aucs(spark.createDataFrame(disc.assign(head=disc.horizon)), ["head"])
     assert (aucs.auc.dropna() >= 0.5).all()
-    status = spark.read.parquet(
-        spark.conf.get("spark.checkpoint.dir").replace("file:", "") + "/cohortspark/horizon_model/status").toPandas()
     assert len(status) == 20 and set(status.status) <= {"trained", "skipped", "failed"}
 
 

@@ -1,0 +1,19 @@
+"""Join helpers: broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Item dictionaries hold one row per measured item (hundreds to a few thousand rows). Above this
+# many rows a dictionary is joined by shuffle instead of being copied to every executor.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """df marked for broadcast when it has at most max_rows rows, else df unchanged.
+
+    The check reads at most max_rows + 1 rows of df, so it costs little even on a large table.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

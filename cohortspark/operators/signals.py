@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import bound_flag, safe_name
+from cohortspark.operators.joins import broadcast_if_small
 
 KEYS = ["subject_id", "hadm_id"]
 
 
 def attach_labels(events: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Left join of a fixed-size item dictionary (broadcast) on itemid, adding label."""
-    return events.join(F.broadcast(dictionary.select("itemid", "label")), "itemid", "left")
+    """Left join of an item dictionary on itemid, adding label; a small dictionary is broadcast."""
+    return events.join(broadcast_if_small(dictionary.select("itemid", "label")), "itemid", "left")
 
 
 def select_signals(dictionary: DataFrame, labels: list[str]) -> DataFrame:
@@ -22,8 +23,8 @@ def select_signals(dictionary: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def keep_items(events: DataFrame, items: DataFrame) -> DataFrame:
-    """Events whose item is in the selected dictionary (broadcast semi join)."""
-    return events.join(F.broadcast(items.select("itemid")), "itemid", "left_semi")
+    """Events whose item is in the selected dictionary (semi join; broadcast when small)."""
+    return events.join(broadcast_if_small(items.select("itemid")), "itemid", "left_semi")
 
 
 def labeled_lab_values(lab_events: DataFrame, lab_items: DataFrame, labels: list[str],
@@ -39,7 +40,7 @@ def labeled_lab_values(lab_events: DataFrame, lab_items: DataFrame, labels: list
     rows = (lab_events.select(*cols)
             .filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
             .dropna(subset=keys)
-            .join(F.broadcast(items), "itemid", "inner"))
+            .join(broadcast_if_small(items), "itemid", "inner"))
     return rows.dropDuplicates(["labevent_id"])
 
 
@@ -47,10 +48,12 @@ def labeled_vital_values(chart_events: DataFrame, chart_items: DataFrame, labels
                          keys: list[str] = KEYS) -> DataFrame:
     """Charted vitals of the selected signals with a value; an exact duplicate row counts once."""
     items = select_signals(chart_items, labels).select("itemid", "label")
-    rows = (chart_events.dropDuplicates()
+    # Row filters commute with removing exact duplicates, so filter first and shuffle less.
+    rows = (chart_events
             .filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
             .dropna(subset=keys)
-            .join(F.broadcast(items), "itemid", "inner"))
+            .join(broadcast_if_small(items), "itemid", "inner")
+            .dropDuplicates())
     return rows.select(*keys, "itemid", "charttime", "valuenum", "label")
 
 

@@ -1,22 +1,25 @@
 """Streaming ingestion of lab results: drop re-deliveries, label items, quarantine junk values and
 append clean rows to a table, exactly once across restarts.
 
-Each micro-batch is written to its own partition folder (batch=<id>) with overwrite, so replaying
-a batch after a failure rewrites the same rows instead of appending them twice; the streaming
-checkpoint records which batches committed. A re-delivery is dropped whenever it arrives: within
-a batch by de-duplication on labevent_id, and against earlier batches by an anti join on the ids
-already stored (only batches before the current one count, so a replay is not blocked by itself).
+Re-deliveries are removed by the stream's own de-duplication on labevent_id: its state holds
+every id seen so far, spread over tasks by the hash of the id and saved in the streaming
+checkpoint with each batch, so a re-delivery is dropped whenever it arrives and each batch costs
+work in proportion to its own size, not to the table's. Each micro-batch is written to its own
+partition folder (batch=<id>) with overwrite; a batch replayed after a failure starts from the
+state saved with the batch before it, so it yields the same rows and rewrites the same folder
+instead of appending them twice. On a cluster, run it with the RocksDB state store
+(session.RECOMMENDED_CONF) so the id state lives on executor disks rather than in memory.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortspark.operators.joins import broadcast_if_small
 from cohortspark.sources.tables import SCHEMAS
 
 RESULT_COLUMNS = ["labevent_id", "subject_id", "hadm_id", "itemid", "label", "charttime", "storetime", "valuenum",
@@ -24,17 +27,6 @@ RESULT_COLUMNS = ["labevent_id", "subject_id", "hadm_id", "itemid", "label", "ch
 QUARANTINE_COLUMNS = ["labevent_id", "subject_id", "hadm_id", "itemid", "charttime", "storetime", "value"]
 
 
-def _stored_ids(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    """Ids already written by earlier batches, or None before the first batch."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if "batch" not in stored.columns:
-        return None
-    return stored.filter(F.col("batch") < before_batch).select("labevent_id")
-
-
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
 
@@ -45,21 +37,20 @@ def start_lab_ingest(spark: SparkSession, source_dir: str, items: DataFrame, tab
     are processed (available-now trigger), resuming from checkpoint_dir."""
     labels = items.select("itemid", "label")
     stream = (spark.readStream.schema(SCHEMAS["lab_events"]).option("maxFilesPerTrigger", files_per_trigger)
-              .parquet(source_dir))
+              .parquet(source_dir)
+              .dropDuplicates(["labevent_id"]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(["labevent_id"])
-        clean = rows.filter(F.col("valuenum").isNotNull())
-        junk = rows.filter(F.col("valuenum").isNull())
-        seen = _stored_ids(spark, table_dir, batch_id)
-        if seen is not None:
-            clean = clean.join(seen, "labevent_id", "left_anti")
-        seen_junk = _stored_ids(spark, quarantine_dir, batch_id)
-        if seen_junk is not None:
-            junk = junk.join(seen_junk, "labevent_id", "left_anti")
-        labeled = clean.join(F.broadcast(labels), "itemid", "left").select(*RESULT_COLUMNS)
-        _write_batch(labeled, table_dir, batch_id)
-        _write_batch(junk.select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)
+        # Both writes read the batch; keep it once instead of de-duplicating it twice.
+        batch.persist()
+        try:
+            clean = batch.filter(F.col("valuenum").isNotNull())
+            junk = batch.filter(F.col("valuenum").isNull())
+            labeled = clean.join(broadcast_if_small(labels), "itemid", "left").select(*RESULT_COLUMNS)
+            _write_batch(labeled, table_dir, batch_id)
+            _write_batch(junk.select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)
+        finally:
+            batch.unpersist()
 
     return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())

@@ -37,38 +37,73 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int, dim: int,
                        id_col: str = "id", feat: str = "f") -> DataFrame:
     """Exact k nearest points (other than itself) of every query: (qid, nid, rank, dist).
 
-    Queries must be points too. Ties at the k-th distance are broken by id.
+    Queries must be points too. Ties at equal distance are broken by the smaller id.
+
+    Identical vectors are collapsed first: of a vector shared by many points only its k + 1
+    smallest ids can be anyone's neighbour (more than k copies at the same distance always win on
+    id), so a vector repeated by a third of all rows costs k + 1 rows, not all pairs. Distinct
+    vectors are then joined in projection bands: each band covers at most three buckets of a
+    level chosen for its radius, so no query fans out over an unbounded number of buckets.
     """
     rng = np.random.default_rng(seed)
     vec = rng.normal(size=dim)
     vec = (vec / np.linalg.norm(vec)).tolist()
-    proj = points.select(F.col(id_col).alias("pid"), F.col(feat).alias("pf"), _dot(F.col(feat), vec).alias("pp"))
-    ranked = group_positions(proj.withColumn("_all", F.lit(0)), ["_all"], [F.col("pp").asc(), F.col("pid").asc()],
+    pts = points.select(F.col(id_col).alias("pid"), F.col(feat).alias("pf"))
+    members = group_positions(pts, ["pf"], [F.col("pid").asc()], pos="mpos", total="mult")
+    firsts = members.filter(F.col("mpos") <= k).select("pid", "pf", "mpos", "mult")
+    vecs = firsts.filter(F.col("mpos") == 0).select(
+        F.col("pid").alias("vid"), "pf", "mult", _dot(F.col("pf"), vec).alias("pp"))
+    ranked = group_positions(vecs.withColumn("_all", F.lit(0)), ["_all"], [F.col("pp").asc(), F.col("vid").asc()],
                              pos="ppos", total="_n").drop("_all", "_n")
-    qids = queries.select(F.col(id_col).alias("qid"))
-    q = ranked.join(qids, ranked["pid"] == qids["qid"], "inner").select(
-        "qid", F.col("pf").alias("qf"), F.col("pp").alias("qp"), F.col("ppos").alias("qpos"))
-    # Radius: k-th nearest among the 2k points around the query in projected order.
-    offsets = [o for o in range(-k, k + 1) if o != 0]
-    near = (q.select("qid", "qf", "qpos", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_o"))
-            .select("qid", "qf", (F.col("qpos") + F.col("_o")).alias("ppos")))
-    local = near.join(ranked.select("ppos", "pf"), "ppos", "inner").withColumn("d", _distance(F.col("qf"), F.col("pf")))
-    w = Window.partitionBy("qid").orderBy("d")
-    radius = (local.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-              .groupBy("qid").agg(F.max("d").alias("r")))
-    q = q.join(radius, "qid", "inner")
-    width = q.agg(F.percentile_approx("r", 0.5).alias("w")).first()["w"] or 1.0
-    width = max(float(width), 1e-9)
-    band = q.select("qid", "qf", "qp", "r", F.explode(F.sequence(
-        F.floor((F.col("qp") - F.col("r")) / width).cast("long"),
-        F.floor((F.col("qp") + F.col("r")) / width).cast("long"))).alias("_b"))
-    pts = ranked.select("pid", "pf", "pp", F.floor(F.col("pp") / width).cast("long").alias("_b"))
-    cand = (band.join(pts, "_b", "inner").filter(F.col("pid") != F.col("qid"))
-            .filter(F.abs(F.col("pp") - F.col("qp")) <= F.col("r"))
-            .withColumn("dist", _distance(F.col("qf"), F.col("pf"))))
-    wr = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("pid").asc())
-    return (cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
-            .select("qid", F.col("pid").alias("nid"), "rank", "dist"))
+    # Radius of each vector: distance within which at least k other points lie, found among the
+    # 2k vectors next to it in projected order (its own copies count, less itself).
+    offsets = [o for o in range(-k, k + 1)]
+    near = (ranked.select("vid", "pf", "mult", "ppos", F.explode(F.array(*[F.lit(o) for o in offsets])).alias("_o"))
+            .select("vid", F.col("pf").alias("qf"), (F.col("ppos") + F.col("_o")).alias("ppos"),
+                    F.col("_o").alias("_off")))
+    local = (near.join(ranked.select("ppos", F.col("pf").alias("uf"), F.col("mult").alias("um")), "ppos", "inner")
+             .select("vid", (F.col("um") - (F.col("_off") == 0).cast("long")).alias("m"),
+                     _distance(F.col("qf"), F.col("uf")).alias("d")))
+    cum_w = (Window.partitionBy("vid").orderBy("d", "m")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    radius = (local.withColumn("_cum", F.sum("m").over(cum_w)).groupBy("vid")
+              .agg(F.coalesce(F.min(F.when(F.col("_cum") >= k, F.col("d"))), F.max("d")).alias("r")))
+    # Read three times below (bucket width, levels, bands): keep it in the checkpoint folder.
+    q = (ranked.join(radius, "vid", "inner").select("vid", F.col("pf").alias("qf"), F.col("pp").alias("qp"), "r")
+         .checkpoint(eager=True))
+    width = q.filter(F.col("r") > 0).agg(F.percentile_approx("r", 0.5).alias("w")).first()["w"] or 1.0
+    width = max(float(width), 1e-12)
+    # Level L has buckets of width * 2^L; a band of width 2r at the level with 2r <= width * 2^L
+    # meets at most three buckets.
+    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.col("r") * 2 / width, F.lit(1.0))))).cast("int")
+    q = q.withColumn("_lvl", level).withColumn("_bw", F.lit(width) * F.pow(F.lit(2.0), F.col("_lvl")))
+    band = q.select("vid", "qf", "qp", "r", "_lvl", F.explode(F.sequence(
+        F.floor((F.col("qp") - F.col("r")) / F.col("_bw")).cast("long"),
+        F.floor((F.col("qp") + F.col("r")) / F.col("_bw")).cast("long"))).alias("_b"))
+    # Levels in use: at most one per doubling of the radius, a few dozen at most.
+    levels = sorted(r["_lvl"] for r in q.select("_lvl").distinct().collect())
+    pts_lv = (ranked.select(F.col("vid").alias("uid"), F.col("pf").alias("uf"), F.col("pp").alias("up"),
+                            F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("_lvl"))
+              .withColumn("_b", F.floor(F.col("up") / (F.lit(width) * F.pow(F.lit(2.0), F.col("_lvl")))).cast("long")))
+    cand_vecs = (band.join(pts_lv, ["_lvl", "_b"], "inner")
+                 .filter(F.abs(F.col("up") - F.col("qp")) <= F.col("r"))
+                 .withColumn("dist", _distance(F.col("qf"), F.col("uf")))
+                 .filter(F.col("dist") <= F.col("r"))
+                 .select("vid", "uid", "dist"))
+    # Members of each candidate vector (at most k + 1), then each query vector's k + 1 best.
+    heads = firsts.join(vecs.select(F.col("vid").alias("uid"), "pf"), "pf", "inner").select("uid", F.col("pid").alias("nid"))
+    cands = cand_vecs.join(heads, "uid", "inner")
+    wv = Window.partitionBy("vid").orderBy(F.col("dist").asc(), F.col("nid").asc())
+    best = (cands.withColumn("_r", F.row_number().over(wv)).filter(F.col("_r") <= k + 1)
+            .select("vid", "nid", "dist"))
+    # Each query takes its vector's list without itself.
+    qv = (queries.select(F.col(id_col).alias("qid"))
+          .join(members.select(F.col("pid").alias("qid"), "pf"), "qid", "inner")
+          .join(vecs.select("vid", "pf"), "pf", "inner").select("qid", "vid"))
+    wq = Window.partitionBy("qid").orderBy(F.col("dist").asc(), F.col("nid").asc())
+    return (qv.join(best, "vid", "inner").filter(F.col("nid") != F.col("qid"))
+            .withColumn("rank", F.row_number().over(wq)).filter(F.col("rank") <= k)
+            .select("qid", "nid", "rank", "dist"))
 
 
 def _consecutive_ids(quotas: DataFrame) -> DataFrame:

@@ -35,6 +35,26 @@ def test_neighbours_are_exact(spark):
         assert strictly_closer <= set(part.nid), q
 
 
+def test_neighbours_with_many_copies_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    base = np.round(rng.normal(size=(30, 3)), 1)  # made-up points
+    # One vector repeated 40 times, another 8 times: copies tie on distance and are ordered by id.
+    feats = np.vstack([np.repeat(base[:1], 40, axis=0), base, np.repeat(base[5:6], 8, axis=0)])
+    ids = (rng.permutation(len(feats)) * 3).astype(np.int64)
+    df = spark.createDataFrame([(int(i), [float(x) for x in f]) for i, f in zip(ids, feats)], "id long, f array<double>")
+    queries = df.filter("id % 2 = 0")
+    got = resample.nearest_neighbours(df, queries, 5, 3).toPandas()
+    d = np.sqrt(((feats[:, None, :] - feats[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(d, np.inf)
+    assert set(got.qid) == {int(i) for i in ids if i % 2 == 0}
+    for i, q in enumerate(ids):
+        if q % 2:
+            continue
+        want = ids[np.lexsort((ids, d[i]))[:5]]
+        part = got[got.qid == q].sort_values("rank")
+        assert part.nid.tolist() == want.tolist(), q
+
+
 def test_smote_rows_lie_between_parent_and_a_near_neighbour(spark):
     data_dir = scale_dir("sf0.01")
     rows = resampling.labeled_rows(spark, data_dir).toPandas()

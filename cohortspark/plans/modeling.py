@@ -233,10 +233,11 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     calibrator and a best-F1 threshold; every head gets a status row."""
     frame, feats, heads = horizon_frame(spark, data_dir)
     flag48 = F.greatest(*[F.col(f"{e}_48h") for e in presets.EVENTS]) == 1
-    split = splits.entity_split(frame, "subject_id", flag48, 0.2, SEED).cache()
+    # Both splits are read many times (counts, fits, scoring): keep them in the checkpoint folder.
+    split = splits.entity_split(frame, "subject_id", flag48, 0.2, SEED).checkpoint(eager=True)
     train = split.filter(F.col("split") == "train").drop("split", "stratum")
     test = split.filter(F.col("split") == "test")
-    inner = splits.entity_split(train, "subject_id", F.lit(False), 0.2, SEED + 1)
+    inner = splits.entity_split(train, "subject_id", F.lit(False), 0.2, SEED + 1).checkpoint(eager=True)
     fit_rows = inner.filter(F.col("split") == "train")
     val_rows = inner.filter(F.col("split") == "test")
     count_cols = []

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators import metrics
+from cohortspark.operators import metrics, models
 from cohortspark.plans import modeling, training
 from tests.helpers import scale_dir
 
@@ -73,3 +74,24 @@ def test_feature_attribution_covers_features(spark, data_dir):
     assert set(out.feature) <= set(feats)
     assert out.groupby("hadm_id").feature.nunique().max() <= len(feats)
     assert out.phi.notna().all()
+
+
+def test_heads_recover_a_planted_signal(spark):
+    rng = np.random.default_rng(5)
+    n = 3000
+    x = rng.normal(size=(n, 3))  # made-up features with a planted signal in two heads
+    t0 = (x[:, 0] + 0.3 * rng.normal(size=n) > 0.5).astype(int)
+    t1 = (x[:, 1] - x[:, 2] > 0).astype(int)
+    t2 = rng.integers(0, 2, size=n)  # pure noise
+    rows = [(i, *map(float, x[i]), int(t0[i]), int(t1[i]), int(t2[i])) for i in range(n)]
+    df = spark.createDataFrame(rows, "hadm_id long, a double, b double, c double, t0 int, t1 int, t2 int")
+    flagged = models.holdout_flag(df, "hadm_id")
+    heads = models.fit_heads(flagged.filter(~F.col("_holdout")), ["a", "b", "c"], ["t0", "t1", "t2"])
+    hold = flagged.filter(F.col("_holdout"))
+    labels = {h: h for h in ["t0", "t1", "t2"]}
+    report = models.gate_heads(heads, models.score_heads(heads, hold, ["hadm_id"], labels)).toPandas()
+    kept = dict(zip(report["head"], report["kept"]))
+    assert kept["t0"] and kept["t1"] and not kept["t2"]
+    aucs = _aucs(models.score_heads(heads, hold, ["hadm_id"], labels), ["head"]).set_index("head").auc
+    assert aucs["t0"] > 0.85 and aucs["t1"] > 0.85
+    assert aucs["t2"] == pytest.approx(0.5)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import bound_flag, safe_name
+from cohortspark.operators.episodes import normalize_keys
 from cohortspark.operators.joins import broadcast_if_small
 
 KEYS = ["subject_id", "hadm_id"]
@@ -190,3 +191,22 @@ def combine_domains(left: DataFrame, right: DataFrame, keys: list[str] = KEYS,
     lsel = [F.col(c).alias(c + suffixes[0]) if c in clash else F.col(c) for c in left.columns]
     rsel = [F.col(c).alias(c + suffixes[1]) if c in clash else F.col(c) for c in right.columns]
     return left.select(*lsel).join(right.select(*rsel), keys, "full")
+
+
+def assemble_master(static: DataFrame, temporal: DataFrame, signals_by_domain: dict[str, list[str]],
+                    stats: list[str], keys: list[str] = KEYS, domain: str = "domain") -> DataFrame:
+    """The static admission table left-joined to temporal features pivoted wide.
+
+    Join keys get one integer type on both sides first. The long temporal table (one row per
+    admission, domain and series) becomes {domain}_{stat}_{label} columns, each the unweighted
+    mean of the statistic over the series sharing the label, in one aggregate that combines
+    map-side. Pivoting before the join keeps one row per admission; joining the long table would
+    repeat an admission once per series.
+    """
+    st = normalize_keys(static, keys)
+    tp = normalize_keys(temporal, keys).withColumn("_sig", F.concat_ws("|", F.col(domain), F.col("label")))
+    values = [f"{d}|{label}" for d, labels in signals_by_domain.items() for label in labels]
+    wide = tp.dropna(subset=keys).groupBy(*keys).pivot("_sig", values).agg(*[F.avg(c).alias(c) for c in stats])
+    renamed = [F.col(f"`{d}|{label}_{c}`").alias(f"{d}_{c}_{safe_name(label)}")
+               for d, labels in signals_by_domain.items() for label in labels for c in stats]
+    return st.join(wide.select(*keys, *renamed), keys, "left")

@@ -164,6 +164,21 @@ def trajectory_features(spark: SparkSession, data_dir: str, out_dir: str | None
     return labs.unionByName(vitals)
 
 
+TRAJECTORY_STATS = ["min", "max", "mean", "std", "iqr", "netchange", "slope", "trend", "lagged_delta",
+                    *presets.FRACTION_FEATURES]
+
+
+def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per admission: the final panel (spine, bucket counts, lab and vital summaries)
+    with every trajectory feature pivoted wide as {domain}_{stat}_{label}; written as a table."""
+    static = enriched_panel_frame(spark, data_dir, with_counts=True)
+    lab_traj, vital_traj = trajectory_frames(spark, data_dir)
+    master = signals.assemble_master(
+        static, lab_traj.unionByName(vital_traj),
+        {"lab": presets.TRAJECTORY_LABS, "vital": presets.TRAJECTORY_VITALS}, TRAJECTORY_STATS)
+    return write_and_read(master, output_path(spark, "master_table", out_dir))
+
+
 def lab_summary_state(events: DataFrame, lab_items: DataFrame) -> DataFrame:
     """Mergeable per-admission, per-lab state (n, mean, M2, min, max) of a batch of lab results."""
     values = signals.labeled_lab_values(events, lab_items, presets.LABS)

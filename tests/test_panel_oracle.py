@@ -92,3 +92,13 @@ def test_strict_validation_fails_on_null_time(spark):
                                                      "dischtime timestamp_ntz")
     with pytest.raises(ValueError):
         panel.validate_panel(df, strict=True)
+
+
+def test_coerce_numeric_cases(spark):
+    from cohortspark.operators.features import coerce_numeric
+
+    df = spark.createDataFrame([("1",), (" 2.5 ",), ("abc",), ("",), (None,), ("NaN",), ("-3e2",)], "x string")
+    got = [r.x for r in coerce_numeric(df, ["x"]).collect()]
+    assert got == [1.0, 2.5, None, None, None, None, -300.0]
+    filled = [r.x for r in coerce_numeric(df, ["x"], fill=0).collect()]
+    assert filled == [1.0, 2.5, 0.0, 0.0, 0.0, 0.0, -300.0]

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from cohortspark.functions.columns import uniform
 from cohortspark.operators.ordering import group_positions, running_totals
 
+# Random projections bucketed into a grid for the neighbour search.
+AXES = 3
+
 
 def _dot(arr: Column, vec: list[float]) -> Column:
     total = F.lit(0.0)
@@ -29,8 +32,13 @@ def _dot(arr: Column, vec: list[float]) -> Column:
     return total
 
 
-def _distance(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
+def _distance(a: Column, b: Column, dim: int) -> Column:
+    """Euclidean distance of two arrays of length dim, as plain arithmetic (compiled by codegen)."""
+    total = None
+    for i in range(dim):
+        d = a[i] - b[i]
+        total = d * d if total is None else total + d * d
+    return F.sqrt(total)
 
 
 def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int, dim: int, seed: int = 42,
@@ -42,19 +50,26 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int, dim: int,
     Identical vectors are collapsed first: of a vector shared by many points only its k + 1
     smallest ids can be anyone's neighbour (more than k copies at the same distance always win on
     id), so a vector repeated by a third of all rows costs k + 1 rows, not all pairs. Distinct
-    vectors are then joined in projection bands: each band covers at most three buckets of a
-    level chosen for its radius, so no query fans out over an unbounded number of buckets.
+    vectors are then bucketed on a grid over three random projections; a true neighbour lies
+    within the radius on every projection, so a query only visits the grid cells its radius
+    covers: at most three per axis at the level chosen for its radius, so no query fans out over
+    an unbounded number of cells.
     """
     rng = np.random.default_rng(seed)
-    vec = rng.normal(size=dim)
-    vec = (vec / np.linalg.norm(vec)).tolist()
+    axes = []
+    for _ in range(AXES):
+        v = rng.normal(size=dim)
+        axes.append((v / np.linalg.norm(v)).tolist())
+    vec = axes[0]
     pts = points.select(F.col(id_col).alias("pid"), F.col(feat).alias("pf"))
-    members = group_positions(pts, ["pf"], [F.col("pid").asc()], pos="mpos", total="mult")
+    # Positions feed several branches below (vectors, candidates, queries); materialise them once.
+    members = group_positions(pts, ["pf"], [F.col("pid").asc()], pos="mpos", total="mult").checkpoint(eager=True)
     firsts = members.filter(F.col("mpos") <= k).select("pid", "pf", "mpos", "mult")
     vecs = firsts.filter(F.col("mpos") == 0).select(
-        F.col("pid").alias("vid"), "pf", "mult", _dot(F.col("pf"), vec).alias("pp"))
+        F.col("pid").alias("vid"), "pf", "mult", _dot(F.col("pf"), vec).alias("pp"),
+        *[_dot(F.col("pf"), ax).alias(f"pp{a}") for a, ax in enumerate(axes)])
     ranked = group_positions(vecs.withColumn("_all", F.lit(0)), ["_all"], [F.col("pp").asc(), F.col("vid").asc()],
-                             pos="ppos", total="_n").drop("_all", "_n")
+                             pos="ppos", total="_n").drop("_all", "_n").checkpoint(eager=True)
     # Radius of each vector: distance within which at least k other points lie, found among the
     # 2k vectors next to it in projected order (its own copies count, less itself).
     offsets = [o for o in range(-k, k + 1)]
@@ -63,13 +78,14 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int, dim: int,
                     F.col("_o").alias("_off")))
     local = (near.join(ranked.select("ppos", F.col("pf").alias("uf"), F.col("mult").alias("um")), "ppos", "inner")
              .select("vid", (F.col("um") - (F.col("_off") == 0).cast("long")).alias("m"),
-                     _distance(F.col("qf"), F.col("uf")).alias("d")))
+                     _distance(F.col("qf"), F.col("uf"), dim).alias("d")))
     cum_w = (Window.partitionBy("vid").orderBy("d", "m")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     radius = (local.withColumn("_cum", F.sum("m").over(cum_w)).groupBy("vid")
               .agg(F.coalesce(F.min(F.when(F.col("_cum") >= k, F.col("d"))), F.max("d")).alias("r")))
     # Read three times below (bucket width, levels, bands): keep it in the checkpoint folder.
-    q = (ranked.join(radius, "vid", "inner").select("vid", F.col("pf").alias("qf"), F.col("pp").alias("qp"), "r")
+    q = (ranked.join(radius, "vid", "inner")
+         .select("vid", F.col("pf").alias("qf"), *[F.col(f"pp{a}").alias(f"qp{a}") for a in range(AXES)], "r")
          .checkpoint(eager=True))
     width = q.filter(F.col("r") > 0).agg(F.percentile_approx("r", 0.5).alias("w")).first()["w"] or 1.0
     width = max(float(width), 1e-12)
@@ -77,17 +93,25 @@ def nearest_neighbours(points: DataFrame, queries: DataFrame, k: int, dim: int,
     # meets at most three buckets.
     level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.col("r") * 2 / width, F.lit(1.0))))).cast("int")
     q = q.withColumn("_lvl", level).withColumn("_bw", F.lit(width) * F.pow(F.lit(2.0), F.col("_lvl")))
-    band = q.select("vid", "qf", "qp", "r", "_lvl", F.explode(F.sequence(
-        F.floor((F.col("qp") - F.col("r")) / F.col("_bw")).cast("long"),
-        F.floor((F.col("qp") + F.col("r")) / F.col("_bw")).cast("long"))).alias("_b"))
+    band = q.select("vid", "qf", "r", "_lvl", *[f"qp{a}" for a in range(AXES)], "_bw")
+    for a in range(AXES):
+        qp = F.col(f"qp{a}")
+        band = band.withColumn(f"_b{a}", F.explode(F.sequence(
+            F.floor((qp - F.col("r")) / F.col("_bw")).cast("long"), F.floor((qp + F.col("r")) / F.col("_bw")).cast("long"))))
     # Levels in use: at most one per doubling of the radius, a few dozen at most.
     levels = sorted(r["_lvl"] for r in q.select("_lvl").distinct().collect())
-    pts_lv = (ranked.select(F.col("vid").alias("uid"), F.col("pf").alias("uf"), F.col("pp").alias("up"),
-                            F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("_lvl"))
-              .withColumn("_b", F.floor(F.col("up") / (F.lit(width) * F.pow(F.lit(2.0), F.col("_lvl")))).cast("long")))
-    cand_vecs = (band.join(pts_lv, ["_lvl", "_b"], "inner")
-                 .filter(F.abs(F.col("up") - F.col("qp")) <= F.col("r"))
-                 .withColumn("dist", _distance(F.col("qf"), F.col("uf")))
+    pts_lv = ranked.select(F.col("vid").alias("uid"), F.col("pf").alias("uf"),
+                           *[F.col(f"pp{a}").alias(f"up{a}") for a in range(AXES)],
+                           F.explode(F.array(*[F.lit(lv) for lv in levels])).alias("_lvl"))
+    cell = F.lit(width) * F.pow(F.lit(2.0), F.col("_lvl"))
+    pts_lv = pts_lv.withColumns({f"_b{a}": F.floor(F.col(f"up{a}") / cell).cast("long") for a in range(AXES)})
+    near_enough = None
+    for a in range(AXES):
+        cond = F.abs(F.col(f"up{a}") - F.col(f"qp{a}")) <= F.col("r")
+        near_enough = cond if near_enough is None else near_enough & cond
+    cand_vecs = (band.join(pts_lv, ["_lvl", *[f"_b{a}" for a in range(AXES)]], "inner")
+                 .filter(near_enough)
+                 .withColumn("dist", _distance(F.col("qf"), F.col("uf"), dim))
                  .filter(F.col("dist") <= F.col("r"))
                  .select("vid", "uid", "dist"))
     # Members of each candidate vector (at most k + 1), then each query vector's k + 1 best.
@@ -156,8 +180,11 @@ def adasyn(rows: DataFrame, minority_label: int, n_synthetic: int, dim: int, k:
         return empty
     mixed = nearest_neighbours(rows.select("id", "f"), minority, k, dim, seed)
     labels = rows.select(F.col("id").alias("nid"), "label")
+    # Read by three actions below (total, remainder, ranking): keep one row per minority point in
+    # the checkpoint folder instead of repeating the neighbour search for each.
     ratio = (mixed.join(labels, "nid", "inner").groupBy("qid")
-             .agg(F.avg((F.col("label") != minority_label).cast("double")).alias("r")))
+             .agg(F.avg((F.col("label") != minority_label).cast("double")).alias("r"))
+             .checkpoint(eager=True))
     total_r = ratio.agg(F.sum("r")).first()[0] or 0.0
     if total_r == 0:
         return empty

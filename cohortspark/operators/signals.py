@@ -34,15 +34,17 @@ def labeled_lab_values(lab_events: DataFrame, lab_items: DataFrame, labels: list
     result (same labevent_id) once.
 
     The de-duplication shuffles on labevent_id, which spreads evenly even when one admission
-    holds a large share of the rows.
+    holds a large share of the rows. It runs before the label is attached: copies agree on every
+    column, and without the text label its buffers are fixed-width, so it is a hash aggregate
+    rather than a sort of every lab result.
     """
     items = select_signals(lab_items, labels).select("itemid", "label")
     cols = ["labevent_id", *keys, "itemid", "charttime", "valuenum", *extra]
     rows = (lab_events.select(*cols)
             .filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
             .dropna(subset=keys)
-            .join(broadcast_if_small(items), "itemid", "inner"))
-    return rows.dropDuplicates(["labevent_id"])
+            .join(broadcast_if_small(items.select("itemid")), "itemid", "left_semi"))
+    return rows.dropDuplicates(["labevent_id"]).join(broadcast_if_small(items), "itemid", "inner")
 
 
 def labeled_vital_values(chart_events: DataFrame, chart_items: DataFrame, labels: list[str],
@@ -105,8 +107,8 @@ def summary_columns(signals: list[str], stats=("min", "max", "mean", "std")) ->
 def item_summary(values: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Per (keys, item): last value (latest charttime, ties by larger labevent_id), min, max,
     mean, sample std and count. All aggregates combine map-side."""
-    return values.groupBy(*keys, "itemid").agg(
-        F.first("label").alias("label"),
+    # label depends on the item alone: grouping by it avoids a string buffer (and a sort-based aggregate).
+    return values.groupBy(*keys, "itemid", "label").agg(
         F.max_by("valuenum", F.struct("charttime", "labevent_id")).alias("last"),
         F.min("valuenum").alias("min"), F.max("valuenum").alias("max"),
         F.avg("valuenum").alias("mean"), F.stddev_samp("valuenum").alias("std"),

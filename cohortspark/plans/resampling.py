@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.operators import resample, splits
 from cohortspark.plans.training import LAB_MEANS, SEED, median_imputation_frame, multilabel_targets_frame
+from cohortspark.session import ensure_checkpoint_dir
 
 HEAD_RATIOS = {f"t{i}": (0.8 if i == 7 else 1.0) for i in range(len(presets.MODEL_GROUPS))}
 MIN_POSITIVES = 6
@@ -37,7 +40,8 @@ def _expand(synth: DataFrame, label: int) -> DataFrame:
 def smote_oversample(spark: SparkSession, data_dir: str, head: str = "t2", seed: int = SEED) -> DataFrame:
     """Synthetic minority rows for one target: M - m rows between minority admissions and one of
     their five nearest minority neighbours."""
-    rows = labeled_rows(spark, data_dir).withColumnRenamed(head, "label")
+    ensure_checkpoint_dir(spark)
+    rows = labeled_rows(spark, data_dir).checkpoint(eager=True).withColumnRenamed(head, "label")
     label, m, big = _class_counts(rows.withColumnRenamed("label", head), head)
     minority = rows.filter(F.col("label") == label).select("id", "f")
     return _expand(resample.smote(minority, big - m, len(LAB_MEANS), 5, seed), label)
@@ -45,7 +49,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, head: str = "t2", seed:
 
 def adasyn_oversample(spark: SparkSession, data_dir: str, head: str = "t2", seed: int = SEED) -> DataFrame:
     """Adaptive synthetic minority rows: more for minority admissions surrounded by majority rows."""
-    rows = labeled_rows(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    rows = labeled_rows(spark, data_dir).checkpoint(eager=True)
     label, m, big = _class_counts(rows, head)
     synth = resample.adasyn(rows.select("id", "f", F.col(head).alias("label")), label, big - m, len(LAB_MEANS), 5, seed)
     return _expand(synth, label)
@@ -57,27 +62,33 @@ def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote"
     out by the 80/20 split never appear."""
     rows = labeled_rows(spark, data_dir)
     split = splits.random_split(rows.select("id"), "id", 0.2, seed).filter(F.col("split") == "train")
-    train = rows.join(split.select("id"), "id", "left_semi")
-    parts = []
-    for head, ratio in HEAD_RATIOS.items():
+    # Every head reads the training rows many times: derive them once, into the checkpoint folder.
+    ensure_checkpoint_dir(spark)
+    train = rows.join(split.select("id"), "id", "left_semi").checkpoint(eager=True)
+
+    def one_head(head: str, ratio: float) -> list[DataFrame]:
         original = train.select(F.lit(head).alias("head"), F.col("id").alias("hadm_id"),
                                 F.lit(False).alias("synthetic"), F.col(head).alias("label"),
                                 *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)])
-        parts.append(original)
         label, m, big = _class_counts(train, head)
         positives = m if label == 1 else big
         n_synth = int(min(ratio, 1.0) * big - m)
         if positives < MIN_POSITIVES or n_synth <= 0:
-            continue
+            return [original]
         labeled = train.select("id", "f", F.col(head).alias("label"))
         if strategy == "adasyn":
             synth = resample.adasyn(labeled, label, n_synth, len(LAB_MEANS), 5, seed)
         else:
             synth = resample.smote(labeled.filter(F.col("label") == label).select("id", "f"), n_synth,
                                    len(LAB_MEANS), 5, seed)
-        parts.append(synth.select(F.lit(head).alias("head"), F.lit(None).cast("long").alias("hadm_id"),
-                                  F.lit(True).alias("synthetic"), F.lit(label).alias("label"),
-                                  *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)]))
+        return [original, synth.select(F.lit(head).alias("head"), F.lit(None).cast("long").alias("hadm_id"),
+                                       F.lit(True).alias("synthetic"), F.lit(label).alias("label"),
+                                       *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)])]
+
+    # Heads are independent chains of small jobs; Spark runs the jobs of different heads side by side.
+    with ThreadPoolExecutor(max_workers=len(HEAD_RATIOS)) as pool:
+        per_head = list(pool.map(lambda hr: one_head(*hr), HEAD_RATIOS.items()))
+    parts = [p for ps in per_head for p in ps]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

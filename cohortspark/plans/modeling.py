@@ -7,6 +7,8 @@ params for real training runs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -119,17 +121,19 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     calibrated on the fold); test probability is the mean of the k calibrated probabilities."""
     train, test, feats = _triage_parts(spark, data_dir)
     folded = splits.stratified_folds(train.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id",
-                                     F.col("_s"), k, SEED).cache()
+                                     F.col("_s"), k, SEED).checkpoint(eager=True)
     labels = {h: h for h in HEADS}
-    fitted = [models.fit_heads(folded.filter(F.col("fold") != f), feats, HEADS, PARAMS) for f in range(k)]
-    out_of_fold = [models.score_heads(fitted[f], folded.filter(F.col("fold") == f), ["hadm_id"], labels)
-                   for f in range(k)]
+    # Folds are independent: their fits and scoring jobs run side by side.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        fitted = list(pool.map(lambda f: models.fit_heads(folded.filter(F.col("fold") != f), feats, HEADS, PARAMS),
+                               range(k)))
+        out_of_fold = list(pool.map(
+            lambda f: models.score_heads(fitted[f], folded.filter(F.col("fold") == f), ["hadm_id"], labels), range(k)))
     pooled = out_of_fold[0]
     for p in out_of_fold[1:]:
         pooled = pooled.unionByName(p)
     decision = {r["head"]: r["kept"] for r in models.gate_heads(models.HeadSet(feats, {}), pooled).collect()}
-    parts = []
-    for f in range(k):
+    def calibrated_test_scores(f: int) -> DataFrame:
         heads = fitted[f]
         for h, kept in decision.items():
             if not kept and h in heads.models:
@@ -137,7 +141,10 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
                 heads.constant[h] = 0.0
         models.calibrate(heads, models.score_heads(heads, folded.filter(F.col("fold") == f), ["hadm_id"], labels))
         scored = models.apply_calibration(heads, models.score_heads(heads, test, ["hadm_id"], labels))
-        parts.append(scored.withColumn("_fold", F.lit(f)))
+        return scored.withColumn("_fold", F.lit(f))
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(calibrated_test_scores, range(k)))
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
@@ -170,9 +177,9 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
     tuned on a holdout of those folds (0.05 to 0.95 by 0.01), predictions for the fold."""
     frame, feats = diagnostic_frame(spark, data_dir)
     folded = splits.stratified_folds(frame.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id", F.col("_s"),
-                                     k, SEED).cache()
-    parts = []
-    for f in range(k):
+                                     k, SEED).checkpoint(eager=True)
+
+    def one_fold(f: int) -> DataFrame:
         train = models.holdout_flag(folded.filter(F.col("fold") != f), "hadm_id")
         heads = models.fit_heads(train.filter(~F.col("_holdout")), feats, HEADS, PARAMS, weighted=True)
         hold_rows = train.filter(F.col("_holdout"))
@@ -181,7 +188,11 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
         models.tune_thresholds(heads, hold, presets.FINE_GRID)
         scored = models.predict(heads, models.score_heads(heads, folded.filter(F.col("fold") == f), ["hadm_id"],
                                                           {h: h for h in HEADS}))
-        parts.append(scored.withColumn("fold", F.lit(f)))
+        return scored.withColumn("fold", F.lit(f))
+
+    # Folds are independent: their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(one_fold, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

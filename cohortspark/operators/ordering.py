@@ -3,9 +3,9 @@
 A window partitioned by a group key puts each group in one task; a group holding a third of all
 rows (one long stay, one split, one model head) then runs on one core. Here the rows are range
 partitioned on (group, order), so a large group spans many tasks. Each task computes running sums
-of its own block of the group; a table of block totals (one row per group and task holding part
-of it) gives each block its offset, and the group totals. The blocks are checkpointed once so both
-uses agree on them.
+and totals of its own block of each group. Only groups that cross a block boundary (fewer than
+the number of blocks) need more: a small broadcast table of their block offsets and whole totals.
+The blocks are checkpointed once so both uses agree on them.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ def running_totals(
     totals is set, `name_total` = the group's whole sum.
 
     `order` must break all ties inside a group, so results do not depend on the layout.
-    Group columns must not be null; the join back on (block, group) then stays co-partitioned
-    with the window output and moves only the small offsets table.
+    Group columns must not be null.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,29 +36,35 @@ def running_totals(
     value_names = list(sums)
     staged = df.select("*", *[sums[n].alias(f"_v_{n}") for n in value_names])
     ranged = staged.repartitionByRange(n_parts, *gkeys, *order).withColumn("_blk", F.spark_partition_id())
-    local_w = (Window.partitionBy("_blk", *group_cols).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_l_{n}") for n in value_names])
+    run_w = (Window.partitionBy("_blk", *group_cols).orderBy(*order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    part_w = Window.partitionBy("_blk", *group_cols)
+    local = ranged.select("*", *[F.sum(f"_v_{n}").over(run_w).alias(f"_l_{n}") for n in value_names],
+                          *[F.sum(f"_v_{n}").over(part_w).alias(f"_b_{n}") for n in value_names])
     # Range bounds come from sampling, so two executions of the exchange can cut blocks
     # differently. The per-row sums and the block totals must see the same blocks: materialise
     # them once in the checkpoint folder (this also cuts the lineage).
     ensure_checkpoint_dir(spark)
     local = local.checkpoint(eager=True)
 
-    blocks = local.groupBy("_blk", *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_b_{n}") for n in value_names])
+    # Blocks are consecutive ranges of (group, order), so only a group that crosses a block
+    # boundary has rows in more than one block: at most n_parts - 1 such groups and 2 * n_parts
+    # (block, group) pairs. Only they need an offset, so the offsets table has a proven bound and
+    # is broadcast; every other group's running sums and total are already complete in its block.
+    blocks = local.groupBy("_blk", *group_cols).agg(*[F.max(f"_b_{n}").alias(f"_b_{n}") for n in value_names])
+    group_w = Window.partitionBy(*group_cols)
     before_w = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    whole_w = Window.partitionBy(*group_cols)
-    offsets = blocks.select(
-        "_blk", *group_cols,
-        *[F.coalesce(F.sum(f"_b_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}") for n in value_names],
-        *([F.sum(f"_b_{n}").over(whole_w).alias(f"_t_{n}") for n in value_names] if totals else []),
-    )
-    joined = local.join(offsets, ["_blk", *group_cols], "inner")
+    spanning = (blocks.withColumn("_nblk", F.count(F.lit(1)).over(group_w)).filter(F.col("_nblk") > 1)
+                .select("_blk", *group_cols,
+                        *[F.coalesce(F.sum(f"_b_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}")
+                          for n in value_names],
+                        *[F.sum(f"_b_{n}").over(group_w).alias(f"_t_{n}") for n in value_names]))
+    joined = local.join(F.broadcast(spanning), ["_blk", *group_cols], "left")
     out_cols = [F.col(c) for c in df.columns]
     for n in value_names:
-        out_cols.append((F.col(f"_l_{n}") + F.col(f"_off_{n}")).alias(n))
+        out_cols.append((F.col(f"_l_{n}") + F.coalesce(F.col(f"_off_{n}"), F.lit(0))).alias(n))
         if totals:
-            out_cols.append(F.col(f"_t_{n}").alias(f"{n}_total"))
+            out_cols.append(F.coalesce(F.col(f"_t_{n}"), F.col(f"_b_{n}")).alias(f"{n}_total"))
     return joined.select(*out_cols)
 
 

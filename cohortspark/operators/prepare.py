@@ -43,12 +43,20 @@ def dominant_label(cols: list[str]) -> Column:
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
 
 
-def vocabulary(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+# Category columns carry a handful to a few thousand values; more than this many distinct values
+# in all encoded columns together means a non-category column was passed.
+MAX_VOCABULARY = 100_000
+
+
+def vocabulary(df: DataFrame, cols: list[str], max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
     """Sorted distinct non-null values per column, in one distributed pass; the vocabulary is the
-    fitted state of an encoder and holds one entry per category value."""
+    fitted state of an encoder and holds one entry per category value. At most max_values values
+    reach the Spark driver; beyond that it is an error rather than an unbounded collect."""
     stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
                                             for c in cols])).alias("s")).select("s.*")
-    rows = stacked.filter(F.col("v").isNotNull()).distinct().collect()
+    rows = stacked.filter(F.col("v").isNotNull()).distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"more than {max_values} distinct values in {cols}; not category columns")
     vocab: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         vocab[r["c"]].append(r["v"])

@@ -68,3 +68,12 @@ def test_shards_round_trip(spark, out_dir):
         assert list(part.shard) == [p // 50 for p in range(len(part))]
     back = spark.read.parquet(out_dir).select("hadm_id", "split", F.col("shard").cast("int"), "position").toPandas()
     assert_frames_match(back, got)
+
+
+def test_vocabulary_refuses_a_non_category_column(spark):
+    from cohortspark.operators import prepare
+
+    df = spark.range(50).select(F.col("id").alias("code"), (F.col("id") % 3).alias("kind"))
+    assert prepare.vocabulary(df, ["kind"], max_values=10) == {"kind": ["0", "1", "2"]}
+    with pytest.raises(ValueError):
+        prepare.vocabulary(df, ["code"], max_values=10)

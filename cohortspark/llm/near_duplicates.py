@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +15,9 @@ from cohortspark.llm.exchange import PACKED, bucket_count, chunks, packed, unpac
 
 #: Shingles of the texts that one task compares; larger groups are cut into blocks.
 BLOCK_SHINGLES = 4_000_000
-#: How much longer a list must be to be searched rather than merged (per doubling of the longest list).
-SKIP = 0.0085
+
+#: Long lists that are searched before it is looked at again who can still share enough.
+PROBES = 16
 
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
@@ -164,32 +163,30 @@ class InvertedLists:
     def search(self, query: np.ndarray, percent: int) -> list[int]:
         """The members whose similarity with the query is at least percent, by the DivideSkip method.
 
-        They share at least `least` shingles with it. The longest lists are set aside; a member that occurs
-        often enough in the merged short ones is then looked up in the long ones by binary search.
+        They share at least `least` shingles with it. The longest `least` - 1 lists are set aside, so such a member
+        is in one of the short ones, which are merged. What they hold is then looked up in the long ones by binary
+        search, the shorter first, as long as it can still share enough.
         """
         least = -(-percent * len(query) // 100)
         at = np.searchsorted(self.shingles, query)
-        at = at[at < len(self.shingles)]
-        at = at[np.isin(self.shingles[at], query, assume_unique=True)] if len(at) else at
-        at = np.unique(at)
+        known = at < len(self.shingles)
+        at = at[known][self.shingles[at[known]] == query[known]]
         if len(at) < least:
             return []
         at = at[np.argsort(self.lengths[at], kind="stable")]
-        longest = int(self.lengths[at[-1]])
-        aside = min(least - 1, int(least / (SKIP * np.log2(longest) + 1))) if longest > 1 else least - 1
-        short, long = at[:len(at) - aside], at[len(at) - aside:]
-        merged = heapq.merge(*(self.owners[i:i + n].tolist() for i, n in zip(self.starts[short], self.lengths[short], strict=True)))
-        found = []
-        for member, times in groupby(merged):
-            shared = sum(1 for _ in times)
-            if shared < least - aside:
-                continue
-            wanted = long * len(self.members) + member
+        short, long = at[:len(at) - least + 1], at[len(at) - least + 1:]
+        merged = np.concatenate([self.owners[i:i + n] for i, n in zip(self.starts[short], self.lengths[short], strict=True)])
+        members, shared = np.unique(merged, return_counts=True)
+        needed = -(-percent * (len(query) + self.sizes[members]) // (100 + percent))
+        for i in range(0, len(long), PROBES):
+            able = shared + len(long) - i >= needed
+            members, shared, needed = members[able], shared[able], needed[able]
+            if not len(members):
+                return []
+            wanted = long[i:i + PROBES, None] * len(self.members) + members
             place = np.minimum(np.searchsorted(self.places, wanted), len(self.places) - 1)
-            shared += int((self.places[place] == wanted).sum())
-            if 100 * shared >= percent * (len(query) + int(self.sizes[member]) - shared):
-                found.append(int(self.members[member]))
-        return found
+            shared = shared + (self.places[place] == wanted).sum(0)
+        return self.members[members[shared >= needed]].tolist()
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -73,8 +73,3 @@ def entity_split(rows: DataFrame, entity: str, flag: Column, test: float = 0.2,
 def rows_of_entities(df: DataFrame, ids: DataFrame, entity: str) -> DataFrame:
     """All rows of the given entities (semi join)."""
     return df.join(ids.select(entity), entity, "left_semi")
-
-
-def head_rows(df: DataFrame, n: int, order: list[str]) -> DataFrame:
-    """The first n rows in order; 0 means all rows."""
-    return df if n == 0 else df.orderBy(*order).limit(n)

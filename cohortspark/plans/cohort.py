@@ -27,12 +27,12 @@ def spine_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.collapse_episodes(read_table(spark, data_dir, "prescription_rows"))
 
 
-def classified_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return codes.classify_codes(read_table(spark, data_dir, "diagnoses_icd"))
+def classified_frame(spark: SparkSession, data_dir: str, coded: str = "diagnoses_icd") -> DataFrame:
+    return codes.classify_codes(read_table(spark, data_dir, coded))
 
 
-def bucket_counts_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = codes.bucket_matrix(classified_frame(spark, data_dir))
+def bucket_counts_frame(spark: SparkSession, data_dir: str, coded: str = "diagnoses_icd") -> DataFrame:
+    counts = codes.bucket_matrix(classified_frame(spark, data_dir, coded))
     return codes.attach_counts(spine_frame(spark, data_dir), counts)
 
 
@@ -58,9 +58,10 @@ def mean_columns(labels: list[str]) -> list[str]:
     return [f"{safe_name(label)}_mean" for label in labels]
 
 
-def enriched_panel_frame(spark: SparkSession, data_dir: str, with_counts: bool = False) -> DataFrame:
+def enriched_panel_frame(spark: SparkSession, data_dir: str, with_counts: bool = False,
+                         coded: str = "diagnoses_icd") -> DataFrame:
     """The spine (optionally with bucket counts) left-joined to lab and vital summaries."""
-    base = bucket_counts_frame(spark, data_dir) if with_counts else spine_frame(spark, data_dir)
+    base = bucket_counts_frame(spark, data_dir, coded) if with_counts else spine_frame(spark, data_dir)
     return signals.enrich_spine(signals.enrich_spine(base, lab_summary_frame(spark, data_dir)),
                                 vital_summary_frame(spark, data_dir))
 

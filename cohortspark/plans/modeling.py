@@ -44,10 +44,10 @@ def _impute(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
 
 # ---- triage model ------------------------------------------------------------------------------
 
-def triage_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def triage_frame(spark: SparkSession, data_dir: str, coded: str = "stay_diagnoses") -> tuple[DataFrame, list[str]]:
     """Admission features (ordinal categories with null -1, admission time in hours, counts and
-    drug flags; unknown numbers -1) with the eight model-group targets."""
-    counts = bucket_counts_frame(spark, data_dir)
+    drug flags; unknown numbers -1) with the eight model-group targets, from the diagnoses table `coded`."""
+    counts = bucket_counts_frame(spark, data_dir, coded)
     cats = _encode(counts, presets.ORDINAL_COLUMNS, -1)
     admit_hours = (F.timestamp_diff("HOUR", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("admittime"))
                    .cast("double").alias("admit_hours"))
@@ -63,9 +63,7 @@ def _fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weigh
     """Fit on 80% of the training rows; calibrate and tune thresholds on the other 20%."""
     flagged = models.holdout_flag(train, "hadm_id")
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, HEADS, params, weighted)
-    hold_rows = flagged.filter(F.col("_holdout"))
-    models.gate_heads(heads, models.score_heads(heads, hold_rows, ["hadm_id"], {h: h for h in HEADS}))
-    hold = models.score_heads(heads, hold_rows, ["hadm_id"], {h: h for h in HEADS})
+    hold = models.score_heads(heads, flagged.filter(F.col("_holdout")), ["hadm_id"], {h: h for h in HEADS})
     models.calibrate(heads, hold)
     models.tune_thresholds(heads, models.apply_calibration(heads, hold), grid)
     return heads
@@ -127,18 +125,9 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     with ThreadPoolExecutor(max_workers=k) as pool:
         fitted = list(pool.map(lambda f: models.fit_heads(folded.filter(F.col("fold") != f), feats, HEADS, PARAMS),
                                range(k)))
-        out_of_fold = list(pool.map(
-            lambda f: models.score_heads(fitted[f], folded.filter(F.col("fold") == f), ["hadm_id"], labels), range(k)))
-    pooled = out_of_fold[0]
-    for p in out_of_fold[1:]:
-        pooled = pooled.unionByName(p)
-    decision = {r["head"]: r["kept"] for r in models.gate_heads(models.HeadSet(feats, {}), pooled).collect()}
+
     def calibrated_test_scores(f: int) -> DataFrame:
         heads = fitted[f]
-        for h, kept in decision.items():
-            if not kept and h in heads.models:
-                del heads.models[h]
-                heads.constant[h] = 0.0
         models.calibrate(heads, models.score_heads(heads, folded.filter(F.col("fold") == f), ["hadm_id"], labels))
         scored = models.apply_calibration(heads, models.score_heads(heads, test, ["hadm_id"], labels))
         return scored.withColumn("_fold", F.lit(f))
@@ -157,7 +146,7 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def diagnostic_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The master table: spine, lab and vital means, diagnostic features, categories coded in
     the diagnostic convention (null takes the last code), median-imputed numbers, and targets."""
-    master = enriched_panel_frame(spark, data_dir, with_counts=True)
+    master = enriched_panel_frame(spark, data_dir, with_counts=True, coded="stay_diagnoses")
     derived = features.diagnostic_features(master).drop(*presets.CATEGORY_COLUMNS)
     table = master.join(derived, "hadm_id", "inner")
     cats = _encode(table, [*presets.ORDINAL_COLUMNS, "Age_Group"], None)
@@ -182,9 +171,7 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
     def one_fold(f: int) -> DataFrame:
         train = models.holdout_flag(folded.filter(F.col("fold") != f), "hadm_id")
         heads = models.fit_heads(train.filter(~F.col("_holdout")), feats, HEADS, PARAMS, weighted=True)
-        hold_rows = train.filter(F.col("_holdout"))
-        models.gate_heads(heads, models.score_heads(heads, hold_rows, ["hadm_id"], {h: h for h in HEADS}))
-        hold = models.score_heads(heads, hold_rows, ["hadm_id"], {h: h for h in HEADS})
+        hold = models.score_heads(heads, train.filter(F.col("_holdout")), ["hadm_id"], {h: h for h in HEADS})
         models.tune_thresholds(heads, hold, presets.FINE_GRID)
         scored = models.predict(heads, models.score_heads(heads, folded.filter(F.col("fold") == f), ["hadm_id"],
                                                           {h: h for h in HEADS}))
@@ -266,7 +253,6 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if eligible:
         try:
             head_set = models.fit_heads(fit_rows, feats, eligible, PARAMS, weighted=True)
-            models.gate_heads(head_set, models.score_heads(head_set, val_rows, ["hadm_id"], {h: h for h in eligible}))
             val = models.score_heads(head_set, val_rows, ["hadm_id"], {h: h for h in eligible})
             models.calibrate(head_set, val)
             models.tune_thresholds(head_set, models.apply_calibration(head_set, val), presets.FINE_GRID)

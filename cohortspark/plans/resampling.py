@@ -56,10 +56,15 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, head: str = "t2", seed
     return _expand(synth, label)
 
 
+STRATEGIES = ("none", "smote", "adasyn")
+
+
 def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote", seed: int = SEED) -> DataFrame:
     """Per target, the training rows plus int(ratio * M - m) synthetic minority rows (ratio 1, or
     0.8 for the last target); a target with under six positives is returned unchanged. Rows held
     out by the 80/20 split never appear."""
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {', '.join(STRATEGIES)}, not {strategy!r}")
     rows = labeled_rows(spark, data_dir)
     split = splits.random_split(rows.select("id"), "id", 0.2, seed).filter(F.col("split") == "train")
     # Every head reads the training rows many times: derive them once, into the checkpoint folder.
@@ -73,7 +78,7 @@ def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote"
         label, m, big = _class_counts(train, head)
         positives = m if label == 1 else big
         n_synth = int(min(ratio, 1.0) * big - m)
-        if positives < MIN_POSITIVES or n_synth <= 0:
+        if strategy == "none" or positives < MIN_POSITIVES or n_synth <= 0:
             return [original]
         labeled = train.select("id", "f", F.col(head).alias("label"))
         if strategy == "adasyn":

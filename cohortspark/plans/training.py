@@ -193,12 +193,12 @@ def _export(spark: SparkSession, table: DataFrame, feature_cols: list[str], targ
 
 
 def training_set_triage_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """8-target export: admission features with the mortality flag, grouped export targets."""
+    """8-target export: admission features and grouped export targets. In-hospital death, known afterwards only, is no feature."""
     counts = bucket_counts_frame(spark, data_dir)
-    table = counts.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES, "hospital_expire_flag",
+    table = counts.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES,
                           *prepare.collapse_labels(presets.EXPORT_GROUPS))
     table = features.fill_constants(table, presets.CATEGORY_COLUMNS, "UNKNOWN")
-    return _export(spark, table, [*presets.EXPORT_FEATURES, "hospital_expire_flag"], EXPORT_NAMES,
+    return _export(spark, table, presets.EXPORT_FEATURES, EXPORT_NAMES,
                    presets.CATEGORY_COLUMNS, "training_set_triage_export", out_dir, EXPORT_NAMES)
 
 

@@ -24,6 +24,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "diagnoses_icd": _schema(
         ("subject_id", _L), ("hadm_id", _L), ("seq_num", _I), ("icd_code", _S), ("icd_version", _S),
     ),
+    "stay_diagnoses": _schema(
+        ("subject_id", _L), ("hadm_id", _L), ("seq_num", _I), ("icd_code", _S), ("icd_version", _S),
+    ),
     "lab_events": _schema(
         ("labevent_id", _L), ("subject_id", _L), ("hadm_id", _L), ("itemid", _L), ("charttime", _TS),
         ("storetime", _TS), ("value", _S), ("valuenum", _D), ("valueuom", _S), ("ref_range_lower", _D),

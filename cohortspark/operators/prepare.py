@@ -74,11 +74,12 @@ def one_hot(df: DataFrame, cols: list[str], keep: list[str], vocab: dict[str, li
 
 
 def ordinal_codes(c: str, values: list[str], null_code: int | None) -> Column:
-    """0-based code of the value in the sorted vocabulary; null gets null_code (None: the last code)."""
+    """0-based code of the value in the sorted vocabulary; null and values not in it get null_code
+    (None: the last code)."""
     mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
     code = F.element_at(mapping, F.col(c)) if values else F.lit(None).cast("int")
     missing = len(values) if null_code is None else null_code
-    return F.when(F.col(c).isNull(), F.lit(missing)).otherwise(code).cast("int")
+    return F.coalesce(code, F.lit(missing)).cast("int")
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -173,12 +173,17 @@ def merge_summaries(partials: DataFrame, keys: list[str], how: str = "exact") ->
 
 def observation_window(events: DataFrame, starts: DataFrame, hours: float = 12.0,
                        keys: list[str] = KEYS, time: str = "charttime", start: str = "admittime") -> DataFrame:
-    """Events of an episode with start <= time < start + hours (equi-join on the episode keys)."""
+    """Events of an episode with start <= time < start + hours.
+
+    The join is on the episode and the day, each start standing for every day that its window touches.
+    So a long episode spreads over its days, and most of its events meet no start at all.
+    """
     s = starts.select(*keys, F.col(start).alias("_start")).dropna()
     end = F.col("_start") + F.expr(f"INTERVAL {int(round(hours * 3600))} SECONDS")
-    return (events.join(s, keys, "inner")
+    s = s.withColumn("_day", F.explode(F.sequence(F.to_date("_start"), F.to_date(end))))
+    return (events.withColumn("_day", F.to_date(time)).join(s, [*keys, "_day"], "inner")
             .filter((F.col(time) >= F.col("_start")) & (F.col(time) < end))
-            .drop("_start"))
+            .drop("_start", "_day"))
 
 
 def enrich_spine(spine: DataFrame, features: DataFrame, keys: list[str] = KEYS) -> DataFrame:

@@ -169,15 +169,19 @@ TRAJECTORY_STATS = ["min", "max", "mean", "std", "iqr", "netchange", "slope", "t
                     *presets.FRACTION_FEATURES]
 
 
-def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One row per admission: the final panel (spine, bucket counts, lab and vital summaries)
-    with every trajectory feature pivoted wide as {domain}_{stat}_{label}; written as a table."""
-    static = enriched_panel_frame(spark, data_dir, with_counts=True)
+def master_frame(spark: SparkSession, data_dir: str, coded: str = "diagnoses_icd") -> DataFrame:
+    """The final panel with trajectory features, its buckets counted from the diagnoses table `coded`."""
+    static = enriched_panel_frame(spark, data_dir, with_counts=True, coded=coded)
     lab_traj, vital_traj = trajectory_frames(spark, data_dir)
-    master = signals.assemble_master(
+    return signals.assemble_master(
         static, lab_traj.unionByName(vital_traj),
         {"lab": presets.TRAJECTORY_LABS, "vital": presets.TRAJECTORY_VITALS}, TRAJECTORY_STATS)
-    return write_and_read(master, output_path(spark, "master_table", out_dir))
+
+
+def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per admission: the final panel (spine, bucket counts, lab and vital summaries)
+    with every trajectory feature pivoted wide as {domain}_{stat}_{label}; written as a table."""
+    return write_and_read(master_frame(spark, data_dir), output_path(spark, "master_table", out_dir))
 
 
 def lab_summary_state(events: DataFrame, lab_items: DataFrame) -> DataFrame:
@@ -186,13 +190,20 @@ def lab_summary_state(events: DataFrame, lab_items: DataFrame) -> DataFrame:
     return signals.moment_state(values, [*KEYS, "label"])
 
 
-def merge_lab_summaries(spark: SparkSession, stored_path: str, new_events: DataFrame, lab_items: DataFrame,
-                        out_path: str) -> DataFrame:
-    """Merge a new batch's lab summaries into the stored state exactly, without rescanning the old
-    results: the merged state is written to out_path (the upserted table) and returned as n, min,
-    max, mean and sample std per admission and lab."""
+def merge_lab_summaries(spark: SparkSession, table_path: str, batch: int, new_events: DataFrame,
+                        lab_items: DataFrame) -> DataFrame:
+    """Merge a new batch's lab summaries into the stored table exactly, without rescanning old results.
+
+    The table keeps one whole state per batch, in folders batch=0, batch=1 and so on; the last is current.
+    Batch n is merged with the last state before it, so running it again after a failure replaces its
+    own state and counts nothing twice. The first batch needs no stored table. A result delivered again in
+    a later batch counts again; batches must not overlap. Returns n, min, max, mean and sample std
+    per admission and lab.
+    """
     keys = [*KEYS, "label"]
-    stored = spark.read.parquet(stored_path)
-    merged = signals.merge_moment_states(stored, lab_summary_state(new_events, lab_items), keys)
-    write_table(merged, out_path)
-    return signals.finish_moment_state(spark.read.parquet(out_path), keys)
+    state = lab_summary_state(new_events, lab_items)
+    if batch:
+        stored = spark.read.parquet(table_path).filter(F.col("batch") < batch)
+        last = stored.agg(F.max("batch")).first()[0]
+        state = signals.merge_moment_states(stored.filter(F.col("batch") == last), state, keys)
+    return signals.finish_moment_state(write_and_read(state, f"{table_path}/batch={batch}"), keys)

@@ -7,6 +7,7 @@ params for real training runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.functions.columns import uniform
-from cohortspark.operators import features, metrics, models, panel as panel_ops, prepare, splits
+from cohortspark.operators import features, metrics, models, panel as panel_ops, prepare, signals, splits
 from cohortspark.operators.ordering import group_positions
-from cohortspark.plans.cohort import bucket_counts_frame, enriched_panel_frame, mean_columns
+from cohortspark.plans.cohort import bucket_counts_frame, enriched_panel_frame, master_frame, mean_columns
 from cohortspark.plans.panel import labels_panel_frame
 from cohortspark.session import output_path
-from cohortspark.sources.sinks import write_table
+from cohortspark.sources.sinks import write_and_read, write_table
 
 SEED = 42
 HEADS = prepare.MODEL_TARGETS
@@ -37,9 +38,18 @@ def _encode(df: DataFrame, cols: list[str], null_code: int | None) -> list:
     return [prepare.ordinal_codes(c, vocab[c], null_code).alias(f"{c}_code") for c in cols]
 
 
-def _impute(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
-    """Exact-median fill of the listed columns (0 for an all-null column)."""
-    return prepare.impute(df.select(*keep, *cols), prepare.exact_medians(df, cols), 0.0)
+CODED = [*presets.ORDINAL_COLUMNS, "Age_Group"]
+
+
+def fit_preparation(rows: DataFrame, numeric: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Category codes and exact medians learnt from `rows` alone, as a function that applies them to any rows.
+
+    Adds {category}_code (null or unseen: the last code) and fills the numbers (0 if `rows` have none).
+    """
+    vocab = prepare.vocabulary(rows, CODED)
+    fills = prepare.exact_medians(rows, numeric).checkpoint(eager=True)
+    codes = {f"{c}_code": prepare.ordinal_codes(c, vocab[c], None) for c in CODED}
+    return lambda df: prepare.impute(df, fills, 0.0).withColumns(codes)
 
 
 # ---- triage model ------------------------------------------------------------------------------
@@ -143,38 +153,39 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 # ---- diagnostic model, five folds ----------------------------------------------------------------
 
-def diagnostic_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The master table: spine, lab and vital means, diagnostic features, categories coded in
-    the diagnostic convention (null takes the last code), median-imputed numbers, and targets."""
-    master = enriched_panel_frame(spark, data_dir, with_counts=True, coded="stay_diagnoses")
+def diagnostic_frame(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, list[str]]:
+    """Categories, numbers and targets of every admission in the master table, which is stored under `path`
+    first, and the names of the numbers: spine, summaries, trajectories and diagnostic features."""
+    master = write_and_read(master_frame(spark, data_dir, "stay_diagnoses"), path)
     derived = features.diagnostic_features(master).drop(*presets.CATEGORY_COLUMNS)
     table = master.join(derived, "hadm_id", "inner")
-    cats = _encode(table, [*presets.ORDINAL_COLUMNS, "Age_Group"], None)
     ratios = ["Non_White_Race", "Polypharmacy_Score", "High_Polypharmacy", "BUN_Creatinine_Ratio", "Shock_Index",
               "Potassium_Sodium_Ratio", "Infection_Severity_Proxy"]
-    numeric = [*NUMERIC_SPINE, *mean_columns(presets.LABS + presets.VITALS), *ratios]
-    base = table.select("hadm_id", *cats, *[F.col(c).cast("double").alias(c) for c in numeric],
-                        *prepare.group_labels(table, presets.MODEL_GROUPS, HEADS))
-    imputed = _impute(base, numeric, ["hadm_id", *[f"{c}_code" for c in [*presets.ORDINAL_COLUMNS, "Age_Group"]],
-                                      *HEADS])
-    feats = [f"{c}_code" for c in [*presets.ORDINAL_COLUMNS, "Age_Group"]] + numeric
-    return imputed, feats
+    summaries = signals.summary_columns(presets.LABS + presets.VITALS, ("min", "max", "mean", "std", "abnormal"))
+    trajectories = [c for c in master.columns if c.startswith(("lab_", "vital_"))]
+    numeric = [*NUMERIC_SPINE, *summaries, *trajectories, *ratios]
+    return table.select("hadm_id", *CODED, *[F.col(c).cast("double").alias(c) for c in numeric],
+                        *prepare.group_labels(table, presets.MODEL_GROUPS, HEADS)), numeric
 
 
 def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
-    """Five stratified folds; per fold, cost-weighted heads fitted on the other folds, thresholds
-    tuned on a holdout of those folds (0.05 to 0.95 by 0.01), predictions for the fold."""
-    frame, feats = diagnostic_frame(spark, data_dir)
+    """Five stratified folds; per fold, category codes, median fills and cost-weighted heads fitted on the
+    other folds, thresholds tuned on a holdout of those folds (0.05 to 0.95 by 0.01), predictions for the fold."""
+    root = output_path(spark, "diagnostic_model_cv", out_dir)
+    frame, numeric = diagnostic_frame(spark, data_dir, f"{root}/master")
+    feats = [f"{c}_code" for c in CODED] + numeric
     folded = splits.stratified_folds(frame.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id", F.col("_s"),
                                      k, SEED).checkpoint(eager=True)
 
     def one_fold(f: int) -> DataFrame:
-        train = models.holdout_flag(folded.filter(F.col("fold") != f), "hadm_id")
+        rest = folded.filter(F.col("fold") != f)
+        prepared = fit_preparation(rest, numeric)
+        train = models.holdout_flag(prepared(rest), "hadm_id")
         heads = models.fit_heads(train.filter(~F.col("_holdout")), feats, HEADS, PARAMS, weighted=True)
         hold = models.score_heads(heads, train.filter(F.col("_holdout")), ["hadm_id"], {h: h for h in HEADS})
         models.tune_thresholds(heads, hold, presets.FINE_GRID)
-        scored = models.predict(heads, models.score_heads(heads, folded.filter(F.col("fold") == f), ["hadm_id"],
-                                                          {h: h for h in HEADS}))
+        scored = models.predict(heads, models.score_heads(heads, prepared(folded.filter(F.col("fold") == f)),
+                                                          ["hadm_id"], {h: h for h in HEADS}))
         return scored.withColumn("fold", F.lit(f))
 
     # Folds are independent: their jobs run side by side.
@@ -185,7 +196,6 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
         out = out.unionByName(p)
     result = out.select(F.col("fold").cast("int"), "hadm_id", _head_index().alias("head"), "y", "prob", "threshold",
                         F.col("pred").cast("int"))
-    root = output_path(spark, "diagnostic_model_cv", out_dir)
     write_table(result, f"{root}/predictions")
     result = spark.read.parquet(f"{root}/predictions")
     predicted = result.select("fold", "head", "y", F.col("pred").cast("double").alias("prob"))
@@ -196,10 +206,11 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
 
 # ---- horizon model -------------------------------------------------------------------------------
 
-def horizon_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], list[str]]:
-    """Per admission: vital-enriched panel numbers, horizon base features and kinetics (imputed),
-    with one label column per (event, horizon), their censor flags and the patient."""
-    panel = enriched_panel_frame(spark, data_dir)
+def horizon_frame(spark: SparkSession, data_dir: str, path: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Per admission: categories, numbers of the panel (stored under `path` first), horizon base features and
+    kinetics, with one label column per (event, horizon), their censor flags and the patient. Also
+    the names of the numbers and of the label columns."""
+    panel = write_and_read(enriched_panel_frame(spark, data_dir), path)
     base = features.horizon_base_features(panel)
     kin = panel_ops.kinetics(panel, presets.KINETIC_SIGNALS, presets.BURDEN_RULES)
     labels = panel_ops.horizon_labels(labels_panel_frame(spark, data_dir))
@@ -215,21 +226,19 @@ def horizon_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     table = (panel.select("subject_id", "hadm_id", *NUMERIC_SPINE, *means, *presets.ORDINAL_COLUMNS)
              .join(base, "hadm_id", "inner").join(kin.drop("subject_id", "admittime"), "hadm_id", "inner")
              .join(wide, "hadm_id", "inner"))
-    cats = _encode(table, [*presets.ORDINAL_COLUMNS, "Age_Group"], None)
     numeric = [*NUMERIC_SPINE, *means, *base_cols, *kin_cols]
-    keep = ["subject_id", "hadm_id", *[f"{c}_code" for c in [*presets.ORDINAL_COLUMNS, "Age_Group"]], *heads,
-            *[f"c_{h}" for h in heads]]
-    staged = table.select(*[c for c in keep if not c.endswith("_code")], *cats,
-                          *[F.col(c).cast("double").alias(c) for c in numeric])
-    imputed = _impute(staged, numeric, keep)
-    return imputed, [f"{c}_code" for c in [*presets.ORDINAL_COLUMNS, "Age_Group"]] + numeric, heads
+    return table.select("subject_id", "hadm_id", *CODED, *heads, *[f"c_{h}" for h in heads],
+                        *[F.col(c).cast("double").alias(c) for c in numeric]), numeric, heads
 
 
 def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Patients split 80/20 on any 48-hour event; training patients split again for validation.
     Heads with both classes in validation (and training) get a cost-weighted model, an isotonic
-    calibrator and a best-F1 threshold; every head gets a status row."""
-    frame, feats, heads = horizon_frame(spark, data_dir)
+    calibrator and a best-F1 threshold; every head gets a status row. Category codes and median fills
+    come from the fitted patients; a head whose fit fails leaves the others as they are."""
+    root = output_path(spark, "horizon_model", out_dir)
+    frame, numeric, heads = horizon_frame(spark, data_dir, f"{root}/panel")
+    feats = [f"{c}_code" for c in CODED] + numeric
     flag48 = F.greatest(*[F.col(f"{e}_48h") for e in presets.EVENTS]) == 1
     # Both splits are read many times (counts, fits, scoring): keep them in the checkpoint folder.
     split = splits.entity_split(frame, "subject_id", flag48, 0.2, SEED).checkpoint(eager=True)
@@ -248,31 +257,27 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
             eligible.append(h)
         else:
             status.append((h, "skipped", "one class in training or validation"))
-    root = output_path(spark, "horizon_model", out_dir)
-    outputs = []
+    failed: dict[str, str] = {}
     if eligible:
-        try:
-            head_set = models.fit_heads(fit_rows, feats, eligible, PARAMS, weighted=True)
-            val = models.score_heads(head_set, val_rows, ["hadm_id"], {h: h for h in eligible})
-            models.calibrate(head_set, val)
-            models.tune_thresholds(head_set, models.apply_calibration(head_set, val), presets.FINE_GRID)
-            models.save_heads(spark, head_set, f"{root}/heads")
-            labels = {h: h for h in eligible}
-            scored = models.predict(head_set, models.apply_calibration(
-                head_set, models.score_heads(head_set, test, ["hadm_id"], labels)))
-            cens = test.select("hadm_id", F.explode(F.array(*[F.struct(F.lit(h).alias("head"),
-                                                                       F.col(f"c_{h}").alias("c"))
-                                                              for h in eligible])).alias("s"))
-            cens = cens.select("hadm_id", "s.head", F.col("s.c").cast("boolean").alias("censored"))
-            outputs.append(scored.join(cens, ["hadm_id", "head"], "left"))
-            status += [(h, "trained", "") for h in eligible]
-        except Exception as exc:
-            status += [(h, "failed", str(exc)[:200]) for h in eligible]
+        prepared = fit_preparation(fit_rows, numeric)
+        head_set = models.fit_heads(prepared(fit_rows), feats, eligible, PARAMS, weighted=True, failed=failed)
+        eligible = [h for h in eligible if h not in failed]
+    status += [(h, "failed", reason) for h, reason in failed.items()] + [(h, "trained", "") for h in eligible]
     write_table(spark.createDataFrame(status, "head string, status string, reason string"), f"{root}/status")
-    if not outputs:
+    if not eligible:
         return spark.createDataFrame([], "hadm_id long, event string, horizon string, y int, censored boolean, "
                                          "prob double, threshold double, pred int")
-    out = outputs[0]
+    labels = {h: h for h in eligible}
+    val = models.score_heads(head_set, prepared(val_rows), ["hadm_id"], labels)
+    models.calibrate(head_set, val)
+    models.tune_thresholds(head_set, models.apply_calibration(head_set, val), presets.FINE_GRID)
+    models.save_heads(spark, head_set, f"{root}/heads")
+    scored = models.predict(head_set, models.apply_calibration(
+        head_set, models.score_heads(head_set, prepared(test), ["hadm_id"], labels)))
+    cens = test.select("hadm_id", F.explode(F.array(*[F.struct(F.lit(h).alias("head"), F.col(f"c_{h}").alias("c"))
+                                                      for h in eligible])).alias("s"))
+    cens = cens.select("hadm_id", "s.head", F.col("s.c").cast("boolean").alias("censored"))
+    out = scored.join(cens, ["hadm_id", "head"], "left")
     parts = F.split(F.col("head"), "_(?=[0-9]+[hd]$)")
     result = out.select("hadm_id", parts[0].alias("event"), parts[1].alias("horizon"), F.col("y").cast("int"),
                         "censored", "prob", "threshold", F.col("pred").cast("int"))

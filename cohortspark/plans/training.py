@@ -14,7 +14,7 @@ from cohortspark.plans.cohort import (
 from cohortspark.operators import panel as panel_ops
 from cohortspark.plans.panel import labels_panel_frame
 from cohortspark.session import output_path
-from cohortspark.sources.sinks import assign_shards, write_table
+from cohortspark.sources.sinks import assign_shards, write_and_read, write_table
 
 SEED = 42
 EXPORT_NAMES = list(presets.EXPORT_GROUPS)
@@ -90,9 +90,9 @@ def median_imputation_frame(spark: SparkSession, data_dir: str, cols: list[str]
 
 def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Z-scores of the 21 lab means with population std; the fitted state is written beside."""
-    summary = lab_summary_frame(spark, data_dir)
-    state = prepare.fit_standardizer(summary, LAB_MEANS)
-    write_table(state, output_path(spark, "standardize_features", out_dir) + "/state")
+    root = output_path(spark, "standardize_features", out_dir)
+    summary = write_and_read(lab_summary_frame(spark, data_dir).select(*KEYS, *LAB_MEANS), f"{root}/summary")
+    state = write_and_read(prepare.fit_standardizer(summary, LAB_MEANS), f"{root}/state")
     return prepare.apply_standardizer(summary, state, KEYS)
 
 
@@ -208,7 +208,8 @@ def _bucket_flags(df: DataFrame) -> list:
 
 def training_set_diagnostic_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """19-target export from the lab- and vital-enriched panel; targets are the buckets in name order."""
-    panel = enriched_panel_frame(spark, data_dir, with_counts=True)
+    panel = write_and_read(enriched_panel_frame(spark, data_dir, with_counts=True),
+                           output_path(spark, "training_set_diagnostic_export", out_dir) + "/panel")
     means = mean_columns(presets.LABS + presets.VITALS)
     targets = sorted(presets.BUCKETS)
     table = panel.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES, *means, *_bucket_flags(panel))
@@ -219,7 +220,8 @@ def training_set_diagnostic_export(spark: SparkSession, data_dir: str, out_dir:
 
 def training_set_progression_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """20-target export: in-hospital mortality followed by the 19 buckets in name order."""
-    panel = enriched_panel_frame(spark, data_dir, with_counts=True)
+    panel = write_and_read(enriched_panel_frame(spark, data_dir, with_counts=True),
+                           output_path(spark, "training_set_progression_export", out_dir) + "/panel")
     means = mean_columns(presets.LABS + presets.VITALS)
     targets = ["hospital_expire_flag", *sorted(presets.BUCKETS)]
     table = panel.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES, *means,

@@ -63,6 +63,33 @@ def test_horizon_model(spark, data_dir):
     assert len(status) == 20 and set(status.status) <= {"trained", "skipped", "failed"}
 
 
+def test_a_failed_head_leaves_the_others(spark, monkeypatch):
+    fit_one = models._fit_one
+
+    def fit_or_fail(data, label, params, weighted):
+        if label == "t1":
+            raise RuntimeError("no fit")
+        return fit_one(data, label, params, weighted)
+
+    monkeypatch.setattr(models, "_fit_one", fit_or_fail)
+    df = spark.createDataFrame([(float(i), i % 2, i % 2) for i in range(40)], "a double, t0 int, t1 int")
+    failed = {}
+    heads = models.fit_heads(df, ["a"], ["t0", "t1"], models.BoostParams(trees=2), failed=failed)
+    assert list(heads.models) == ["t0"] and failed == {"t1": "no fit"}
+    with pytest.raises(RuntimeError):
+        models.fit_heads(df, ["a"], ["t1"])
+
+
+def test_preparation_learns_from_the_given_rows_only(spark):
+    schema = ", ".join(f"{c} string" for c in modeling.CODED) + ", v double"
+    width = len(modeling.CODED)
+    seen = spark.createDataFrame([(*["a"] * width, 1.0), (*["c"] * width, 3.0)], schema)
+    other = spark.createDataFrame([(*["b"] * width, None), (*["c"] * width, 99.0), (*[None] * width, None)], schema)
+    rows = modeling.fit_preparation(seen, ["v"])(other).collect()
+    assert [r.v for r in rows] == [2.0, 99.0, 2.0]
+    assert [r[f"{modeling.CODED[0]}_code"] for r in rows] == [2, 1, 2]
+
+
 def test_feature_attribution_covers_features(spark, data_dir):
     out = modeling.feature_attribution(spark, data_dir, samples=4).toPandas()
     _, _, feats = modeling._triage_parts(spark, data_dir)

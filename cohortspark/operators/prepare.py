@@ -4,11 +4,15 @@ rows and applied to any others."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.operators.ordering import group_positions
+from cohortspark.session import output_path
+from cohortspark.sources.sinks import write_and_read
 
 
 def group_labels(df: DataFrame, groups: list[list[str]], names: list[str]) -> list[Column]:
@@ -43,23 +47,18 @@ def dominant_label(cols: list[str]) -> Column:
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
 
 
-# Category columns carry a handful to a few thousand values; more than this many distinct values
-# in all encoded columns together means a non-category column was passed.
-MAX_VOCABULARY = 100_000
+def category_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """column, value: the distinct non-null values of each column, in one distributed pass."""
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                            for c in cols])).alias("s")).select("s.*")
+    return stacked.filter(F.col("value").isNotNull()).distinct()
 
 
-def vocabulary(df: DataFrame, cols: list[str], max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per column, in one distributed pass; the vocabulary is the
-    fitted state of an encoder and holds one entry per category value. At most max_values values
-    reach the Spark driver; beyond that it is an error rather than an unbounded collect."""
-    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
-                                            for c in cols])).alias("s")).select("s.*")
-    rows = stacked.filter(F.col("v").isNotNull()).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values in {cols}; not category columns")
+def vocabulary(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct values per column, for encoders that make a column of each value."""
     vocab: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        vocab[r["c"]].append(r["v"])
+    for r in category_values(df, cols).collect():
+        vocab[r["column"]].append(r["value"])
     return {c: sorted(v) for c, v in vocab.items()}
 
 
@@ -73,13 +72,24 @@ def one_hot(df: DataFrame, cols: list[str], keep: list[str], vocab: dict[str, li
     return df.select(*out)
 
 
-def ordinal_codes(c: str, values: list[str], null_code: int | None) -> Column:
-    """0-based code of the value in the sorted vocabulary; null and values not in it get null_code
-    (None: the last code)."""
-    mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-    code = F.element_at(mapping, F.col(c)) if values else F.lit(None).cast("int")
-    missing = len(values) if null_code is None else null_code
-    return F.coalesce(code, F.lit(missing)).cast("int")
+def fit_codes(df: DataFrame, cols: list[str]) -> DataFrame:
+    """column, value, code and size: each value's 0-based place among its column's sorted values, and their number.
+
+    Stored as a table, so joins know its size and vocabularies of any length work."""
+    ranked = group_positions(category_values(df, cols), ["column"], [F.col("value")], pos="code", total="size")
+    return write_and_read(ranked, output_path(df.sparkSession, f"category_codes/{uuid.uuid4().hex}"))
+
+
+def attach_codes(df: DataFrame, codes: DataFrame, cols: list[str], missing: dict[str, int | None]) -> DataFrame:
+    """Add {column}_{suffix} for each suffix in `missing`: the fitted code of the row's value; null and
+    values without a code get the number given for the suffix (None: the code after the last)."""
+    sizes = {r["column"]: r["size"] for r in codes.groupBy("column").agg(F.max("size").alias("size")).collect()}
+    for c in cols:
+        known = codes.filter(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        df = df.join(known, F.col(c).cast("string") == F.col("_value"), "left")
+        df = df.withColumns({f"{c}_{suffix}": F.coalesce("_code", F.lit(sizes.get(c, 0) if m is None else m)).cast("int")
+                             for suffix, m in missing.items()}).drop("_value", "_code")
+    return df
 
 
 def exact_medians(df: DataFrame, cols: list[str]) -> DataFrame:

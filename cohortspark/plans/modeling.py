@@ -1,8 +1,7 @@
 """Model jobs: the triage model, the cross-validated diagnostic model, the horizon model, fold-wise
 cross-calibration, persisted heads and Shapley attributions.
 
-Trees are kept small by default (BoostParams) so the jobs run in seconds on test data; pass other
-params for real training runs.
+Each head grows trees until a tree no longer lowers its loss on a holdout (BoostParams).
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from cohortspark.sources.sinks import write_and_read, write_table
 
 SEED = 42
 HEADS = prepare.MODEL_TARGETS
-PARAMS = models.BoostParams(trees=20, rate=0.1, depth=3)
+PARAMS = models.BoostParams(trees=300, rate=0.1, depth=3)
 NUMERIC_SPINE = ["anchor_age", "n_drugs", "n_routes", *presets.DRUG_CLASSES]
 
 
@@ -33,11 +32,6 @@ def _head_index(head: str = "head"):
     return F.regexp_extract(F.col(head), r"(\d+)$", 1).cast("int")
 
 
-def _encode(df: DataFrame, cols: list[str], null_code: int | None) -> list:
-    vocab = prepare.vocabulary(df, cols)
-    return [prepare.ordinal_codes(c, vocab[c], null_code).alias(f"{c}_code") for c in cols]
-
-
 CODED = [*presets.ORDINAL_COLUMNS, "Age_Group"]
 
 
@@ -46,10 +40,9 @@ def fit_preparation(rows: DataFrame, numeric: list[str]) -> Callable[[DataFrame]
 
     Adds {category}_code (null or unseen: the last code) and fills the numbers (0 if `rows` have none).
     """
-    vocab = prepare.vocabulary(rows, CODED)
+    codes = prepare.fit_codes(rows, CODED)
     fills = prepare.exact_medians(rows, numeric).checkpoint(eager=True)
-    codes = {f"{c}_code": prepare.ordinal_codes(c, vocab[c], None) for c in CODED}
-    return lambda df: prepare.impute(df, fills, 0.0).withColumns(codes)
+    return lambda df: prepare.attach_codes(prepare.impute(df, fills, 0.0), codes, CODED, {"code": None})
 
 
 # ---- triage model ------------------------------------------------------------------------------
@@ -58,13 +51,14 @@ def triage_frame(spark: SparkSession, data_dir: str, coded: str = "stay_diagnose
     """Admission features (ordinal categories with null -1, admission time in hours, counts and
     drug flags; unknown numbers -1) with the eight model-group targets, from the diagnoses table `coded`."""
     counts = bucket_counts_frame(spark, data_dir, coded)
-    cats = _encode(counts, presets.ORDINAL_COLUMNS, -1)
+    cats = [f"{c}_code" for c in presets.ORDINAL_COLUMNS]
+    counts = prepare.attach_codes(counts, prepare.fit_codes(counts, presets.ORDINAL_COLUMNS), presets.ORDINAL_COLUMNS, {"code": -1})
     admit_hours = (F.timestamp_diff("HOUR", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("admittime"))
                    .cast("double").alias("admit_hours"))
     numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC_SPINE]
     frame = counts.select("hadm_id", *cats, F.coalesce(admit_hours, F.lit(-1.0)).alias("admit_hours"), *numeric,
                           *prepare.group_labels(counts, presets.MODEL_GROUPS, HEADS))
-    feats = [f"{c}_code" for c in presets.ORDINAL_COLUMNS] + ["admit_hours", *NUMERIC_SPINE]
+    feats = [*cats, "admit_hours", *NUMERIC_SPINE]
     return frame, feats
 
 
@@ -297,7 +291,8 @@ def feature_attribution(spark: SparkSession, data_dir: str, head: str = "t0", sa
     feature is credited with the score change it causes. The values of one sample add up to
     f(x) - f(background). The ranking by mean absolute value is written beside."""
     train, test, feats = _triage_parts(spark, data_dir)
-    heads = models.fit_heads(train, feats, [head], PARAMS)
+    flagged = models.holdout_flag(train, "hadm_id")  # the rows and settings of the triage model's own fit
+    heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, [head], PARAMS)
     model = heads.models[head]
     d = len(feats)
     bg = group_positions(train.select(F.array(*[F.col(c).cast("double") for c in feats]).alias("z"))

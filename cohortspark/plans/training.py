@@ -65,12 +65,9 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 def ordinal_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted 0-based codes of the admission categories: null -1 (triage) or the last code (diagnostic)."""
     spine = spine_frame(spark, data_dir)
-    vocab = prepare.vocabulary(spine, presets.ORDINAL_COLUMNS)
-    cols = []
-    for c in presets.ORDINAL_COLUMNS:
-        cols += [prepare.ordinal_codes(c, vocab[c], -1).alias(f"{c}_triage"),
-                 prepare.ordinal_codes(c, vocab[c], None).alias(f"{c}_diag")]
-    return spine.select("hadm_id", *cols)
+    cols = presets.ORDINAL_COLUMNS
+    coded = prepare.attach_codes(spine, prepare.fit_codes(spine, cols), cols, {"triage": -1, "diag": None})
+    return coded.select("hadm_id", *[f"{c}_{suffix}" for c in cols for suffix in ("triage", "diag")])
 
 
 def _summary_double_columns() -> list[str]:

@@ -70,10 +70,12 @@ def test_shards_round_trip(spark, out_dir):
     assert_frames_match(back, got)
 
 
-def test_vocabulary_refuses_a_non_category_column(spark):
+def test_codes_of_a_long_vocabulary(spark):
     from cohortspark.operators import prepare
 
-    df = spark.range(50).select(F.col("id").alias("code"), (F.col("id") % 3).alias("kind"))
-    assert prepare.vocabulary(df, ["kind"], max_values=10) == {"kind": ["0", "1", "2"]}
-    with pytest.raises(ValueError):
-        prepare.vocabulary(df, ["code"], max_values=10)
+    n = 120_000
+    df = spark.range(n).select("id", F.format_string("%06d", "id").alias("code"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("kind"))
+    coded = prepare.attach_codes(df, prepare.fit_codes(df, ["code", "kind"]), ["code", "kind"], {"a": -1, "b": None})
+    assert coded.filter("code_a = id AND code_b = id").count() == n
+    kinds = {tuple(r) for r in coded.select("kind", "kind_a", "kind_b").distinct().collect()}
+    assert kinds == {(1, 0, 0), (2, 1, 1), (None, -1, 2)}

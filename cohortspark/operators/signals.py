@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.columns import bound_flag, safe_name
 from cohortspark.operators.episodes import normalize_keys
-from cohortspark.operators.joins import broadcast_if_small
 
 KEYS = ["subject_id", "hadm_id"]
 
 
 def attach_labels(events: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Left join of an item dictionary on itemid, adding label; a small dictionary is broadcast."""
-    return events.join(broadcast_if_small(dictionary.select("itemid", "label")), "itemid", "left")
+    """Left join of an item dictionary on itemid, adding label."""
+    return events.join(dictionary.select("itemid", "label"), "itemid", "left")
 
 
 def select_signals(dictionary: DataFrame, labels: list[str]) -> DataFrame:
@@ -24,8 +23,8 @@ def select_signals(dictionary: DataFrame, labels: list[str]) -> DataFrame:
 
 
 def keep_items(events: DataFrame, items: DataFrame) -> DataFrame:
-    """Events whose item is in the selected dictionary (semi join; broadcast when small)."""
-    return events.join(broadcast_if_small(items.select("itemid")), "itemid", "left_semi")
+    """Events whose item is in the selected dictionary (semi join)."""
+    return events.join(items.select("itemid"), "itemid", "left_semi")
 
 
 def labeled_lab_values(lab_events: DataFrame, lab_items: DataFrame, labels: list[str],
@@ -43,8 +42,8 @@ def labeled_lab_values(lab_events: DataFrame, lab_items: DataFrame, labels: list
     rows = (lab_events.select(*cols)
             .filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
             .dropna(subset=keys)
-            .join(broadcast_if_small(items.select("itemid")), "itemid", "left_semi"))
-    return rows.dropDuplicates(["labevent_id"]).join(broadcast_if_small(items), "itemid", "inner")
+            .join(items.select("itemid"), "itemid", "left_semi"))
+    return rows.dropDuplicates(["labevent_id"]).join(items, "itemid", "inner")
 
 
 def labeled_vital_values(chart_events: DataFrame, chart_items: DataFrame, labels: list[str],
@@ -55,7 +54,7 @@ def labeled_vital_values(chart_events: DataFrame, chart_items: DataFrame, labels
     rows = (chart_events
             .filter(F.col("valuenum").isNotNull() & ~F.isnan("valuenum"))
             .dropna(subset=keys)
-            .join(broadcast_if_small(items), "itemid", "inner")
+            .join(items, "itemid", "inner")
             .dropDuplicates())
     return rows.select(*keys, "itemid", "charttime", "valuenum", "label")
 

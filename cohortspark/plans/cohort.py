@@ -184,26 +184,24 @@ def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_and_read(master_frame(spark, data_dir), output_path(spark, "master_table", out_dir))
 
 
-def lab_summary_state(events: DataFrame, lab_items: DataFrame) -> DataFrame:
-    """Mergeable per-admission, per-lab state (n, mean, M2, min, max) of a batch of lab results."""
-    values = signals.labeled_lab_values(events, lab_items, presets.LABS)
-    return signals.moment_state(values, [*KEYS, "label"])
-
-
 def merge_lab_summaries(spark: SparkSession, table_path: str, batch: int, new_events: DataFrame,
                         lab_items: DataFrame) -> DataFrame:
-    """Merge a new batch's lab summaries into the stored table exactly, without rescanning old results.
+    """Merge a new batch's lab summaries into the stored table exactly, without rescanning old values.
 
-    The table keeps one whole state per batch, in folders batch=0, batch=1 and so on; the last is current.
-    Batch n is merged with the last state before it, so running it again after a failure replaces its
-    own state and counts nothing twice. The first batch needs no stored table. A result delivered again in
-    a later batch counts again; batches must not overlap. Returns n, min, max, mean and sample std
-    per admission and lab.
+    The table keeps one whole state (n, mean, M2, min, max) per batch, in folders states/batch=0, batch=1 and
+    so on; the last is current. Batch n is merged with the last state before it, so running it again after a
+    failure replaces its own state and counts nothing twice. The results of each batch are kept beside, and a result
+    delivered again in a later batch is known by its id there and left out. The first batch needs no stored table.
+    Returns n, min, max, mean and sample std per admission and lab.
     """
     keys = [*KEYS, "label"]
-    state = lab_summary_state(new_events, lab_items)
+    values = signals.labeled_lab_values(new_events, lab_items, presets.LABS).select("labevent_id", *keys, "valuenum")
+    if batch:
+        counted = spark.read.parquet(f"{table_path}/results").filter(F.col("batch") < batch).select("labevent_id")
+        values = values.join(counted, "labevent_id", "left_anti")
+    state = signals.moment_state(write_and_read(values, f"{table_path}/results/batch={batch}"), keys)
     if batch:
-        stored = spark.read.parquet(table_path).filter(F.col("batch") < batch)
+        stored = spark.read.parquet(f"{table_path}/states").filter(F.col("batch") < batch)
         last = stored.agg(F.max("batch")).first()[0]
         state = signals.merge_moment_states(stored.filter(F.col("batch") == last), state, keys)
-    return signals.finish_moment_state(write_and_read(state, f"{table_path}/batch={batch}"), keys)
+    return signals.finish_moment_state(write_and_read(state, f"{table_path}/states/batch={batch}"), keys)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortspark.operators.joins import broadcast_if_small
 from cohortspark.sources.tables import SCHEMAS
 
 RESULT_COLUMNS = ["labevent_id", "subject_id", "hadm_id", "itemid", "label", "charttime", "storetime", "valuenum",
@@ -32,7 +31,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def start_lab_ingest(spark: SparkSession, source_dir: str, items: DataFrame, table_dir: str, quarantine_dir: str,
-                     checkpoint_dir: str, files_per_trigger: int = 1) -> StreamingQuery:
+                     checkpoint_dir: str, files_per_trigger: int = 1000) -> StreamingQuery:
     """Start the ingest over Parquet files landing in source_dir; runs until the files present
     are processed (available-now trigger), resuming from checkpoint_dir."""
     labels = items.select("itemid", "label")
@@ -46,7 +45,7 @@ def start_lab_ingest(spark: SparkSession, source_dir: str, items: DataFrame, tab
         try:
             clean = batch.filter(F.col("valuenum").isNotNull())
             junk = batch.filter(F.col("valuenum").isNull())
-            labeled = clean.join(broadcast_if_small(labels), "itemid", "left").select(*RESULT_COLUMNS)
+            labeled = clean.join(labels, "itemid", "left").select(*RESULT_COLUMNS)
             _write_batch(labeled, table_dir, batch_id)
             _write_batch(junk.select(*QUARANTINE_COLUMNS), quarantine_dir, batch_id)
         finally:

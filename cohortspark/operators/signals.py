@@ -153,23 +153,6 @@ def finish_moment_state(state: DataFrame, keys: list[str]) -> DataFrame:
     return state.select(*keys, "n", "min", "max", "mean", std.alias("std"))
 
 
-def merge_summaries(partials: DataFrame, keys: list[str], how: str = "exact") -> DataFrame:
-    """Combine summaries of separate batches: 'exact' pools mergeable states; 'max' and 'mean'
-    combine each column by that function, as a batch-by-batch pipeline would."""
-    if how == "exact":
-        pooled = partials.groupBy(*keys).agg(
-            F.sum("n").alias("n"),
-            (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean"),
-            F.collect_list(F.struct("n", "mean", "m2")).alias("_parts"),
-            F.min("min").alias("min"), F.max("max").alias("max"))
-        m2 = F.aggregate("_parts", F.lit(0.0),
-                         lambda acc, p: acc + p["m2"] + p["n"] * (p["mean"] - F.col("mean")) ** 2)
-        return pooled.select(*keys, "n", "mean", m2.alias("m2"), "min", "max")
-    fn = {"max": F.max, "mean": F.avg}[how]
-    stats = [c for c in partials.columns if c not in keys]
-    return partials.groupBy(*keys).agg(*[fn(c).alias(c) for c in stats])
-
-
 def observation_window(events: DataFrame, starts: DataFrame, hours: float = 12.0,
                        keys: list[str] = KEYS, time: str = "charttime", start: str = "admittime") -> DataFrame:
     """Events of an episode with start <= time < start + hours.

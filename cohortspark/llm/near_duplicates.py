@@ -240,7 +240,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
     Two documents are linked when the Jaccard similarity of their shingle sets is at least `percent`. Null texts and
     those without a word have an empty set and no link. Rows with equal doc_id have a row each and share their links.
 
-    Documents that share a part of their sets are candidates. Each group of candidates is compared in one task, or in
+    Documents that share a part of their sets are candidates; of exact copies one stands for all. Each group of candidates is compared in one task, or in
     blocks if it is large: every block also gets the group's smallest document, and what isn't joined with the
     group's largest piece after that is searched for in all its blocks. So nothing is missed, and near copies, however
     many, meet in their own block only.
@@ -248,11 +248,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
     found = stored(shared_parts(docs, width, percent), "shared")
     sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     same = found.filter(F.col("kind") == SAME).select("a", "b")
-    near = found.filter(F.col("kind") == NEAR).select("a", "b").distinct().join(same.select("a"), "a", "left_anti")
-
-    grouped = components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("candidates")).join(sizes, "doc_id")
-    blocks = grouped.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    grouped = stored(grouped.drop("n_shingles").distinct().join(blocks, "candidates"), "candidates")
+    near = found.filter(F.col("kind") == NEAR).select("a", "b")
+
+    # Copies join their group's parts of the collection, so they are left out only after the groups are known.
+    copies = same.select(F.col("a").alias("doc_id")).distinct().withColumn("copy", F.lit(True))
+    grouped = (components(near.union(same)).select(F.col("node").alias("doc_id"), F.col("component").alias("candidates")).join(sizes, "doc_id")
+               .groupBy("candidates", "doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows"))
+               .join(copies, "doc_id", "left").filter("copy IS NULL OR rows > 1").drop("copy", "rows"))
+    blocks = (grouped.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"), F.count(F.lit(1)).alias("members"))
+              .filter("members > 1").drop("members"))
+    grouped = stored(grouped.drop("n_shingles").join(blocks, "candidates"), "candidates")
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
     texts = texts_of(docs)

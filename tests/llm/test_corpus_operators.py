@@ -72,6 +72,14 @@ def test_near_copies_equal_brute_force(docs, texts, width, percent, block):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_meet_through_copies_in_other_partitions(spark):
+    """11 and 2 are alike, but the parts they share are also in 10 and its copy 1, which lead each partition's links."""
+    rows = [(10, "w27 w25 w16 w43"), (11, "w27 w20 w3 w16"), (1, "w27 w25 w16 w43"), (2, "w27 w9 w3 w16")]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, 1, 60), "component_id")
+    assert found == {1: (1,), 10: (1,), 2: (2,), 11: (2,)}
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):

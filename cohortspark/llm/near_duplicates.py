@@ -234,16 +234,50 @@ def search_blocks(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.groupBy("candidates", "block").applyInArrow(search, "a long, b long")
 
 
+def part_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id and the hash of each part of its set (part), for rows (doc_id, text)."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = Parts(percent)
+        for batch in batches:
+            found = [parts.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in shingle_sets(batch.column(1), width)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])), pa.array(np.concatenate(found))],
+                                                 names=["doc_id", "part"])
+
+    return texts.select("doc_id", "text").mapInArrow(split, "doc_id long, part long")
+
+
+def block_pairs(pieces: DataFrame, parts: DataFrame, block_shingles: int) -> DataFrame:
+    """Rows for search_blocks that look for what is outside a group's largest piece in the blocks of the others.
+
+    `pieces` has candidates, doc_id, n_shingles, block and piece. A document is searched for in those other blocks only
+    where one of its parts is. What is searched for in a block is cut into blocks itself, each with a copy of that block.
+    """
+    largest = pieces.groupBy("candidates", "piece").count().groupBy("candidates").agg(F.max_by("piece", F.struct("count", "piece")).alias("largest"))
+    apart = pieces.join(largest, "candidates").filter("piece <> largest").withColumnRenamed("block", "own").drop("largest")
+    places = pieces.join(parts, "doc_id").select("candidates", "part", "block").distinct()
+    asked = stored(apart.join(parts, "doc_id").join(places, ["candidates", "part"]).filter("block <> own")
+                   .select("candidates", "block", "doc_id", "piece", "n_shingles").distinct(), "asked")
+    turns = asked.groupBy("candidates", "block").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("turns"))
+    turn = F.pmod(F.xxhash64("doc_id", F.lit(1)), "turns")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1))
+    columns = ["candidates", F.struct("block", "turn").alias("block"), "doc_id", "piece", "asked"]
+    return (asked.join(turns, ["candidates", "block"]).withColumn("turn", turn).withColumn("asked", F.lit(True)).select(columns)
+            .unionByName(pieces.join(turns, ["candidates", "block"]).withColumn("turn", every).withColumn("asked", F.lit(False)).select(columns)))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
     Two documents are linked when the Jaccard similarity of their shingle sets is at least `percent`. Null texts and
     those without a word have an empty set and no link. Rows with equal doc_id have a row each and share their links.
 
-    Documents that share a part of their sets are candidates; of exact copies one stands for all. Each group of candidates is compared in one task, or in
-    blocks if it is large: every block also gets the group's smallest document, and what isn't joined with the
-    group's largest piece after that is searched for in all its blocks. So nothing is missed, and near copies, however
-    many, meet in their own block only.
+    Documents that share a part of their sets are candidates; of exact copies one stands for all. Each group of
+    candidates is compared in one task, or in blocks if it is large: every block also gets the group's smallest document,
+    and what isn't joined with the group's largest piece after that is searched for in the other blocks, a block of it at
+    a time. So nothing is missed, no task holds more than two blocks, and near copies, however many, meet in their own
+    block only.
     """
     found = stored(shared_parts(docs, width, percent), "shared")
     sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
@@ -257,23 +291,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
                .join(copies, "doc_id", "left").filter("copy IS NULL OR rows > 1").drop("copy", "rows"))
     blocks = (grouped.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"), F.count(F.lit(1)).alias("members"))
               .filter("members > 1").drop("members"))
-    grouped = stored(grouped.drop("n_shingles").join(blocks, "candidates"), "candidates")
+    grouped = stored(grouped.join(blocks, "candidates"), "candidates")
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
     texts = texts_of(docs)
-    dealt = grouped.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("candidates"), everywhere).otherwise(own)))
+    dealt = grouped.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("candidates"), everywhere).otherwise(F.array(own))))
     dealt = dealt.withColumn("asked", F.lit(False)).withColumn("piece", F.lit(0).cast("long"))
     links = stored(search_blocks(dealt.join(texts, "doc_id"), width, percent), "links")
 
     large = grouped.filter("blocks > 1")
     if not large.isEmpty():
         joined = components(links)
-        pieces = (large.join(joined, F.col("doc_id") == F.col("node"), "left")
-                  .withColumn("piece", F.coalesce("component", "doc_id")).drop("node", "component"))
-        largest = pieces.groupBy("candidates", "piece").count().groupBy("candidates").agg(F.max_by("piece", F.struct("count", "piece")).alias("largest"))
-        apart = pieces.join(largest, "candidates").filter("piece <> largest").drop("largest")
-        again = (apart.withColumn("block", F.explode(everywhere)).withColumn("asked", F.lit(True))
-                 .unionByName(pieces.withColumn("block", F.explode(own)).withColumn("asked", F.lit(False))))
+        pieces = stored(large.join(joined, F.col("doc_id") == F.col("node"), "left")
+                        .select("candidates", "doc_id", "n_shingles", own.alias("block"), F.coalesce("component", "doc_id").alias("piece")), "pieces")
+        parts = stored(part_keys(pieces.select("doc_id").join(texts, "doc_id"), width, percent), "parts")
+        again = block_pairs(pieces, parts, block_shingles)
         links = links.union(search_blocks(again.join(texts, "doc_id"), width, percent))
 
     joined = components(same.union(links))

@@ -80,6 +80,17 @@ def test_near_copies_meet_through_copies_in_other_partitions(spark):
     assert found == {1: (1,), 10: (1,), 2: (2,), 11: (2,)}
 
 
+def test_no_task_compares_a_large_group_of_unlike_documents(spark, monkeypatch):
+    compared, search = [], near_duplicates.search_blocks
+    monkeypatch.setattr(near_duplicates, "search_blocks", lambda rows, *how: compared.append(rows) or search(rows, *how))
+    docs = spark.createDataFrame([(i, f"common a{i} b{i} c{i}") for i in range(200)], "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs, 1, 60, 80), "component_id")
+    assert found == {i: (i,) for i in range(200)}
+    assert len(compared) == 2
+    for rows in compared:
+        assert 0 < rows.groupBy("candidates", "block").count().agg(F.max("count")).first()[0] <= 80  # 20 documents fill a block
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cohortspark.llm import (archives, fingerprints, language, licenses, mixing, near_duplicates, packing, quality,
                              repeated_passages, token_counts)
 from tests.helpers import scale_dir
@@ -183,6 +184,16 @@ def test_languages_of_held_out_documents(spark, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_known_languages_are_kept_with_and_without_labels(spark, docs, texts):
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in texts.items() if re.search(r"[^\W\d_]", t or "")}
+
+    labelled = spark.read.parquet(f"{scale_dir('sf0.01')}/documents.parquet").filter("lang IS NOT NULL").select("doc_id", "text", "lang")
+    letters = "".join(random.Random(5).choices("ABCDEFGHabcdefgh0123456789+/", k=2000))  # made up to look like encoded data
+    kept = corpus_pipeline.keep_known_languages(spark, labelled.union(spark.createDataFrame([(-1, letters, None)], labelled.schema)), "")
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {r.doc_id for r in labelled.select("doc_id").collect()}
+
+
 def test_notices_with_and_without_edits(spark):
     rows = [(1, "Released under the MIT License."), (2, "under the MIT Licence"), (3, "under the MITx permit"), (4, None), (5, "CC BY-NC, cc by-nc")]
     found = by_id(licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string"), licenses.PHRASES), "n_words", "matches")

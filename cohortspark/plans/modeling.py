@@ -1,7 +1,7 @@
 """Model jobs: the triage model, the cross-validated diagnostic model, the horizon model, fold-wise
 cross-calibration, persisted heads and Shapley attributions.
 
-Each head grows trees until a tree no longer lowers its loss on a holdout (BoostParams).
+Each head grows trees until its loss on a holdout hasn't fallen for a while (BoostParams).
 """
 
 from __future__ import annotations

@@ -113,3 +113,18 @@ def test_heads_recover_a_planted_signal(spark):
     labels = {h: h for h in ["t0", "t1", "t2"]}
     aucs = _aucs(models.score_heads(heads, hold, ["hadm_id"], labels), ["head"]).set_index("head").auc
     assert aucs["t0"] > 0.85 and aucs["t1"] > 0.85
+
+
+def test_a_weak_signal_gets_its_trees(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(3000, 3))  # made-up features, each with a small share in the label
+    y = (0.3 * x.sum(1) + rng.normal(size=3000) > 0).astype(int)
+    df = spark.createDataFrame([(*map(float, row), int(t)) for row, t in zip(x, y)], "a double, b double, c double, t0 int")
+    model = models.fit_heads(df, ["a", "b", "c"], ["t0"]).models["t0"]
+    assert model.getNumTrees >= 10 and len(model.treeWeights) == model.getNumTrees
+
+
+def test_growing_waits_for_a_later_gain():
+    assert models.best_length([3, 2, 2.5, 2.4, 1, 4, 4, 4], 3) == (5, True)
+    assert models.best_length([3, 2, 2.5, 2.4, 1, 4], 2) == (2, True)
+    assert models.best_length([3, 2, 1], 2) == (3, False)

@@ -22,7 +22,7 @@ def packed(kind: int, keys: np.ndarray, columns: list[np.ndarray], buckets: int)
     order = np.argsort(bucket, kind="stable")
     used, starts = np.unique(bucket[order], return_index=True)
     columns = [c[order] for c in columns]
-    ends = np.append(starts[1:], len(order))
+    ends = np.append(starts[1:], len(order))[:len(starts)]  # none without entries
     rows = [b"".join(c[i:j].tobytes() for c in columns) for i, j in zip(starts, ends, strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([kind] * len(rows), pa.int32()), pa.array(rows, pa.binary())],
                                       names=["bucket", "kind", "entries"])

@@ -17,7 +17,7 @@ from cohortspark.llm.exchange import PACKED, bucket_count, chunks, packed, unpac
 MATCH_BYTES = 100
 #: Length of the seeds that choose which passages are compared.
 SEED_BYTES = 32
-#: Passages in one suffix array.
+#: Passages in one suffix array; those around a seed that has more of them are compared window by window.
 COLLECTION = 20_000
 
 GONE, READ = 0, 1
@@ -205,6 +205,29 @@ def repeated_in(passages: DataFrame, match: int) -> DataFrame:
     return passages.groupBy("collection").applyInArrow(search, SPANS)
 
 
+def repeated_windows(passages: DataFrame, match: int) -> DataFrame:
+    """The bytes that repeated_in finds, as a span for each window, for any number of passages around one seed.
+
+    Spark deals out the windows by hash and keeps the earliest place of each, so no task needs all passages.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(2).to_pylist()
+            sizes = np.array([len(t) for t in texts], np.int64)
+            counts = np.maximum(sizes - match + 1, 0)
+            text = np.repeat(np.arange(len(texts)), counts)
+            at = np.arange(len(text)) - (counts.cumsum() - counts)[text]
+            hashes = SliceHash(np.frombuffer(b"".join(texts), np.uint8)).windows(match)[(sizes.cumsum() - sizes)[text] + at]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(batch.column(0).to_numpy()[text]), pa.array(batch.column(1).to_numpy()[text] + at)],
+                                             names=["window", "doc_id", "start"])
+
+    windows = stored(passages.select("doc_id", "start", "passage").mapInArrow(cut, "window long, doc_id long, start long"), "windows")
+    place = F.struct("doc_id", "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    return windows.join(first, "window").filter(place > F.col("first")).select("doc_id", "start", (F.col("start") + match).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, seed: int = SEED_BYTES) -> DataFrame:
     """Byte spans (doc_id, start, end) of each text that `match`-byte strings cover which start earlier in the collection too.
 
@@ -215,9 +238,16 @@ def repeated_spans(docs: DataFrame, match: int = MATCH_BYTES, seed: int = SEED_B
     reads = found.filter(F.col("kind") == READ)
     collections = max(1, reads.count() // COLLECTION)
     passage = F.expr("substring(cast(text AS binary), cast(start + 1 AS int), cast(size AS int))")
-    passages = (reads.join(texts_of(docs), "doc_id")
+    crowded = stored(reads.groupBy("seed").count().filter(F.col("count") > COLLECTION).select("seed"), "crowded-seeds")
+
+    def passages(some: DataFrame) -> DataFrame:
+        return (some.join(texts_of(docs), "doc_id")
                 .select(F.pmod("seed", F.lit(collections)).alias("collection"), "doc_id", "start", passage.alias("passage")))
-    return sure.union(repeated_in(passages, match))
+
+    if crowded.isEmpty():
+        return sure.union(repeated_in(passages(reads), match))
+    return (sure.union(repeated_in(passages(reads.join(crowded, "seed", "left_anti")), match))
+            .union(repeated_windows(passages(reads.join(crowded, "seed")), match)))
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

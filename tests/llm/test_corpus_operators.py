@@ -92,7 +92,9 @@ def test_no_task_compares_a_large_group_of_unlike_documents(spark, monkeypatch):
         assert 0 < rows.groupBy("candidates", "block").count().agg(F.max("count")).first()[0] <= 80  # 20 documents fill a block
 
 
-def test_repeated_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("collection", [repeated_passages.COLLECTION, 2])
+def test_repeated_passages_equal_brute_force(docs, texts, monkeypatch, collection):
+    monkeypatch.setattr(repeated_passages, "COLLECTION", collection)
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
         data = (t or "").encode()
@@ -108,6 +110,17 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert kept.columns == docs.columns and kept.count() == len(texts)
 
 
+def test_no_collection_holds_all_passages_around_a_common_line(spark, monkeypatch):
+    compared, search = [], repeated_passages.repeated_in
+    monkeypatch.setattr(repeated_passages, "COLLECTION", 50)
+    monkeypatch.setattr(repeated_passages, "repeated_in", lambda passages, match: compared.append(passages) or search(passages, match))
+    rng = random.Random(6)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    docs = spark.createDataFrame([(i, f"{text()} This line of fifty bytes stands in every document. {text()}") for i in range(400)], "doc_id long, text string")
+    assert repeated_passages.removal_report(docs).filter("n_removed > 0").isEmpty()
+    assert (compared[0].groupBy("collection").count().agg(F.max("count")).first()[0] or 0) <= 100
+
+
 def test_collection_orders_all_suffixes():
     rng = np.random.default_rng(1)
     for _ in range(40):

@@ -1,7 +1,8 @@
 """Model jobs: the triage model, the cross-validated diagnostic model, the horizon model, fold-wise
 cross-calibration, persisted heads and Shapley attributions.
 
-Each head grows trees until its loss on a holdout hasn't fallen for a while (BoostParams).
+All heads of a job, of all its folds, are fitted together; each grows trees until its loss on a holdout hasn't fallen for
+a while (BoostParams).
 """
 
 from __future__ import annotations
@@ -9,14 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark import presets
-from cohortspark.functions.columns import uniform
 from cohortspark.operators import features, metrics, models, panel as panel_ops, prepare, signals, splits
-from cohortspark.operators.ordering import group_positions
+from cohortspark.operators.boosting import BoostParams
 from cohortspark.plans.cohort import bucket_counts_frame, enriched_panel_frame, master_frame, mean_columns
 from cohortspark.plans.panel import labels_panel_frame
 from cohortspark.session import output_path
@@ -24,7 +23,9 @@ from cohortspark.sources.sinks import write_and_read, write_table
 
 SEED = 42
 HEADS = prepare.MODEL_TARGETS
-PARAMS = models.BoostParams(trees=300, rate=0.1, depth=3)
+PARAMS = BoostParams(trees=300, rate=0.1, depth=3, min_leaf=5, patience=30)
+#: For tables of hundreds of features, many of them alike: each tree sees a quarter.
+WIDE_PARAMS = BoostParams(trees=300, rate=0.1, depth=3, columns=0.25, min_leaf=5, patience=30)
 NUMERIC_SPINE = ["anchor_age", "n_drugs", "n_routes", *presets.DRUG_CLASSES]
 
 
@@ -35,35 +36,28 @@ def _head_index(head: str = "head"):
 CODED = [*presets.ORDINAL_COLUMNS, "Age_Group"]
 
 
-def fit_preparation(rows: DataFrame, numeric: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """Category codes and exact medians learnt from `rows` alone, as a function that applies them to any rows.
-
-    Adds {category}_code (null or unseen: the last code) and fills the numbers (0 if `rows` have none).
-    """
-    codes = prepare.fit_codes(rows, CODED)
-    fills = prepare.exact_medians(rows, numeric).checkpoint(eager=True)
-    return lambda df: prepare.attach_codes(prepare.impute(df, fills, 0.0), codes, CODED, {"code": None})
+def fit_coding(rows: DataFrame, columns: list[str] = CODED) -> Callable[[DataFrame], DataFrame]:
+    """Category codes learnt from `rows` alone, as a function that adds them as {category}_code to any rows (null or unseen: the last code)."""
+    codes = prepare.fit_codes(rows, columns)
+    return lambda df: prepare.attach_codes(df, codes, columns, {"code": None})
 
 
 # ---- triage model ------------------------------------------------------------------------------
 
 def triage_frame(spark: SparkSession, data_dir: str, coded: str = "stay_diagnoses") -> tuple[DataFrame, list[str]]:
-    """Admission features (ordinal categories with null -1, admission time in hours, counts and
-    drug flags; unknown numbers -1) with the eight model-group targets, from the diagnoses table `coded`."""
+    """Categories, admission time in hours, counts and drug flags of every admission (unknown numbers -1) with the eight model-group
+    targets, from the diagnoses table `coded`. Also the names of the numbers."""
     counts = bucket_counts_frame(spark, data_dir, coded)
-    cats = [f"{c}_code" for c in presets.ORDINAL_COLUMNS]
-    counts = prepare.attach_codes(counts, prepare.fit_codes(counts, presets.ORDINAL_COLUMNS), presets.ORDINAL_COLUMNS, {"code": -1})
     admit_hours = (F.timestamp_diff("HOUR", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("admittime"))
                    .cast("double").alias("admit_hours"))
     numeric = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC_SPINE]
-    frame = counts.select("hadm_id", *cats, F.coalesce(admit_hours, F.lit(-1.0)).alias("admit_hours"), *numeric,
+    frame = counts.select("hadm_id", *presets.ORDINAL_COLUMNS, F.coalesce(admit_hours, F.lit(-1.0)).alias("admit_hours"), *numeric,
                           *prepare.group_labels(counts, presets.MODEL_GROUPS, HEADS))
-    feats = [*cats, "admit_hours", *NUMERIC_SPINE]
-    return frame, feats
+    return frame, ["admit_hours", *NUMERIC_SPINE]
 
 
 def _fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weighted: bool = False,
-                    params: models.BoostParams = PARAMS) -> models.HeadSet:
+                    params: BoostParams = PARAMS) -> models.HeadSet:
     """Fit on 80% of the training rows; calibrate and tune thresholds on the other 20%."""
     flagged = models.holdout_flag(train, "hadm_id")
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, HEADS, params, weighted)
@@ -74,9 +68,12 @@ def _fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weigh
 
 
 def _triage_parts(spark: SparkSession, data_dir: str):
-    frame, feats = triage_frame(spark, data_dir)
-    split = splits.random_split(frame, "hadm_id", 0.2, SEED)
-    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test"), feats
+    """Training and test admissions with category codes learnt from the training ones, and the features' names."""
+    frame, numeric = triage_frame(spark, data_dir)
+    split = splits.random_split(frame, "hadm_id", 0.2, SEED).checkpoint(eager=True)
+    train = split.filter(F.col("split") == "train")
+    coding = fit_coding(train, presets.ORDINAL_COLUMNS)
+    return coding(train), coding(split.filter(F.col("split") == "test")), [f"{c}_code" for c in presets.ORDINAL_COLUMNS] + numeric
 
 
 def _scored_output(heads: models.HeadSet, test: DataFrame) -> DataFrame:
@@ -125,10 +122,7 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     folded = splits.stratified_folds(train.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id",
                                      F.col("_s"), k, SEED).checkpoint(eager=True)
     labels = {h: h for h in HEADS}
-    # Folds are independent: their fits and scoring jobs run side by side.
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        fitted = list(pool.map(lambda f: models.fit_heads(folded.filter(F.col("fold") != f), feats, HEADS, PARAMS),
-                               range(k)))
+    fitted = models.fit_head_sets([folded.filter(F.col("fold") != f) for f in range(k)], feats, HEADS, PARAMS)
 
     def calibrated_test_scores(f: int) -> DataFrame:
         heads = fitted[f]
@@ -162,7 +156,7 @@ def diagnostic_frame(spark: SparkSession, data_dir: str, path: str) -> tuple[Dat
                         *prepare.group_labels(table, presets.MODEL_GROUPS, HEADS)), numeric
 
 
-def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
+def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None, params: BoostParams = WIDE_PARAMS) -> DataFrame:
     """Five stratified folds; per fold, category codes, median fills and cost-weighted heads fitted on the
     other folds, thresholds tuned on a holdout of those folds (0.05 to 0.95 by 0.01), predictions for the fold."""
     root = output_path(spark, "diagnostic_model_cv", out_dir)
@@ -170,19 +164,17 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
     feats = [f"{c}_code" for c in CODED] + numeric
     folded = splits.stratified_folds(frame.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id", F.col("_s"),
                                      k, SEED).checkpoint(eager=True)
+    labels = {h: h for h in HEADS}
+    with ThreadPoolExecutor(max_workers=k) as pool:  # folds are independent: their jobs run side by side
+        codings = list(pool.map(lambda f: fit_coding(folded.filter(F.col("fold") != f)), range(k)))
+    train = [models.holdout_flag(coding(folded.filter(F.col("fold") != f)), "hadm_id") for f, coding in enumerate(codings)]
+    fitted = models.fit_head_sets([t.filter(~F.col("_holdout")) for t in train], feats, HEADS, params, weighted=True)
 
     def one_fold(f: int) -> DataFrame:
-        rest = folded.filter(F.col("fold") != f)
-        prepared = fit_preparation(rest, numeric)
-        train = models.holdout_flag(prepared(rest), "hadm_id")
-        heads = models.fit_heads(train.filter(~F.col("_holdout")), feats, HEADS, PARAMS, weighted=True)
-        hold = models.score_heads(heads, train.filter(F.col("_holdout")), ["hadm_id"], {h: h for h in HEADS})
-        models.tune_thresholds(heads, hold, presets.FINE_GRID)
-        scored = models.predict(heads, models.score_heads(heads, prepared(folded.filter(F.col("fold") == f)),
-                                                          ["hadm_id"], {h: h for h in HEADS}))
-        return scored.withColumn("fold", F.lit(f))
-
-    # Folds are independent: their jobs run side by side.
+        models.tune_thresholds(fitted[f], models.score_heads(fitted[f], train[f].filter("_holdout"), ["hadm_id"], labels), presets.FINE_GRID)
+        scored = models.score_heads(fitted[f], codings[f](folded.filter(F.col("fold") == f)), ["hadm_id"], labels)
+        return models.predict(fitted[f], scored).withColumn("fold", F.lit(f))
+
     with ThreadPoolExecutor(max_workers=k) as pool:
         parts = list(pool.map(one_fold, range(k)))
     out = parts[0]
@@ -253,8 +245,8 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
             status.append((h, "skipped", "one class in training or validation"))
     failed: dict[str, str] = {}
     if eligible:
-        prepared = fit_preparation(fit_rows, numeric)
-        head_set = models.fit_heads(prepared(fit_rows), feats, eligible, PARAMS, weighted=True, failed=failed)
+        prepared = fit_coding(fit_rows)
+        head_set = models.fit_heads(prepared(fit_rows), feats, eligible, WIDE_PARAMS, weighted=True, failed=failed)
         eligible = [h for h in eligible if h not in failed]
     status += [(h, "failed", reason) for h, reason in failed.items()] + [(h, "trained", "") for h in eligible]
     write_table(spark.createDataFrame(status, "head string, status string, reason string"), f"{root}/status")
@@ -283,48 +275,18 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 # ---- Shapley attributions ------------------------------------------------------------------------
 
-def feature_attribution(spark: SparkSession, data_dir: str, head: str = "t0", samples: int = 16,
-                        out_dir: str | None = None) -> DataFrame:
-    """Per held-out admission and feature, the Shapley value of one head's score estimated by
-    permutation sampling (Strumbelj and Kononenko 2014): for each sample, a seeded feature order
-    and a seeded background training row; features join the coalition in that order and each
-    feature is credited with the score change it causes. The values of one sample add up to
-    f(x) - f(background). The ranking by mean absolute value is written beside."""
+def feature_attribution(spark: SparkSession, data_dir: str, head: str = "t0", out_dir: str | None = None) -> DataFrame:
+    """Per held-out admission and feature, the exact Shapley value (phi) of one triage head's log odds, the admission's log odds
+    (margin) and the feature's rank by mean absolute value. An admission's values sum to its margin less the
+    model's mean. The ranking is written beside."""
     train, test, feats = _triage_parts(spark, data_dir)
     flagged = models.holdout_flag(train, "hadm_id")  # the rows and settings of the triage model's own fit
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, [head], PARAMS)
-    model = heads.models[head]
-    d = len(feats)
-    bg = group_positions(train.select(F.array(*[F.col(c).cast("double") for c in feats]).alias("z"))
-                         .withColumn("_k", uniform(SEED, F.col("z").cast("string")))
-                         .withColumn("_all", F.lit(0)), ["_all"], [F.col("_k").asc()], pos="bpos", total="bn")
-    n_bg = bg.agg(F.max("bn")).first()[0]
-    x = test.select("hadm_id", F.array(*[F.col(c).cast("double") for c in feats]).alias("x"))
-    draws = (x.select("hadm_id", "x", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("p"))
-             .withColumn("bpos", F.floor(uniform(SEED, "hadm_id", "p", F.lit("bg")) * n_bg).cast("long"))
-             .join(bg.select("bpos", "z"), "bpos", "inner")
-             .withColumn("keys", F.transform(F.sequence(F.lit(0), F.lit(d - 1)),
-                                             lambda j: uniform(SEED, F.col("hadm_id"), F.col("p"), j)))
-             .withColumn("order", F.transform(F.sequence(F.lit(0), F.lit(d - 1)),
-                                              lambda j: F.size(F.filter(F.col("keys"),
-                                                                        lambda v: v < F.col("keys")[j])))))
-    steps = draws.select("hadm_id", "p", "x", "z", "order", F.explode(F.sequence(F.lit(0), F.lit(d))).alias("s"))
-    inst = steps.withColumn("v", F.transform(F.sequence(F.lit(0), F.lit(d - 1)),
-                                             lambda j: F.when(F.col("order")[j] < F.col("s"), F.col("x")[j])
-                                             .otherwise(F.col("z")[j])))
-    scored = model.setProbabilityCol("_prob").setPredictionCol("_pred").setRawPredictionCol("_raw").transform(
-        inst.withColumn("features", array_to_vector("v"))).withColumn("f", vector_to_array("_prob")[1])
-    w = Window.partitionBy("hadm_id", "p").orderBy("s")
-    gains = (scored.withColumn("gain", F.col("f") - F.lag("f").over(w)).filter(F.col("s") > 0)
-             .withColumn("j", F.array_position(F.col("order"), F.col("s") - 1) - 1))
-    names = F.array(*[F.lit(c) for c in feats])
-    phi = gains.groupBy("hadm_id", "j").agg(F.avg("gain").alias("phi")).select(
-        "hadm_id", F.element_at(names, (F.col("j") + 1).cast("int")).alias("feature"), "phi")
+    root = output_path(spark, "feature_attribution", out_dir)
+    phi = write_and_read(models.explain_head(heads, head, test, ["hadm_id"]), f"{root}/values")
     ranking = phi.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
     ranked = ranking.withColumn("importance_rank", F.row_number().over(
         Window.orderBy(F.col("mean_abs_phi").desc(), F.col("feature"))))
-    root = output_path(spark, "feature_attribution", out_dir)
     write_table(ranked, f"{root}/ranking")
     return phi.join(ranked.select("feature", "importance_rank"), "feature", "left").select(
-        "hadm_id", "feature", "phi", "importance_rank")
-
+        "hadm_id", "feature", "phi", "importance_rank", "margin")

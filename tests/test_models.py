@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.operators import metrics, models
+from cohortspark.operators.boosting import BoostParams, best_length
 from cohortspark.plans import modeling
 from tests.helpers import scale_dir
 
@@ -36,14 +37,18 @@ def test_saved_heads_score_identically(spark, data_dir):
     assert (out.max_abs_diff == 0).all() and (out.threshold_diff == 0).all()
 
 
-def test_cross_calibration_range(spark, data_dir):
-    out = modeling.cross_calibration(spark, data_dir).toPandas()
+def test_cross_calibration_learns(spark):
+    out = modeling.cross_calibration(spark, scale_dir("sf0.1")).toPandas()
     assert not out.duplicated(["hadm_id", "head"]).any()
     assert out.prob.between(0, 1).all()
+    assert (out.groupby("head").prob.nunique() > 1).all()
+    assert _aucs(spark.createDataFrame(out), ["head"]).auc.mean() >= 0.6
 
 
-def test_diagnostic_folds(spark, data_dir):
-    out = modeling.diagnostic_model_cv(spark, data_dir).toPandas()
+def test_diagnostic_folds_learn(spark):
+    out = modeling.diagnostic_model_cv(spark, scale_dir("sf0.1")).toPandas()
+    aucs = _aucs(spark.createDataFrame(out.assign(head=out.fold * 8 + out["head"])), ["head"])
+    assert (aucs.groupby(aucs["head"] // 8).auc.mean() >= 0.6).all()
     assert not out.duplicated(["hadm_id", "head"]).any()
     assert out.groupby("hadm_id").fold.nunique().max() == 1
     assert (out.groupby("hadm_id").size() == 8).all()
@@ -57,45 +62,36 @@ def test_horizon_model(spark, data_dir):
     assert len(out) > 0, status.to_string()
     assert not out.duplicated(["hadm_id", "event", "horizon"]).any()
     assert out.prob.between(0, 1).all()
-    disc = out[out.event == "Discharge"]
+    disc = out[out.event == "Discharge"].groupby("horizon").filter(lambda rows: rows.y.value_counts().reindex([0, 1], fill_value=0).min() >= 10)
+    assert disc.horizon.nunique() >= 2
     aucs = _aucs(spark.createDataFrame(disc.assign(head=disc.horizon)), ["head"])
     assert (aucs.auc.dropna() >= 0.5).all()
     assert len(status) == 20 and set(status.status) <= {"trained", "skipped", "failed"}
 
 
-def test_a_failed_head_leaves_the_others(spark, monkeypatch):
-    fit_one = models._fit_one
-
-    def fit_or_fail(data, label, params, weighted):
-        if label == "t1":
-            raise RuntimeError("no fit")
-        return fit_one(data, label, params, weighted)
-
-    monkeypatch.setattr(models, "_fit_one", fit_or_fail)
-    df = spark.createDataFrame([(float(i), i % 2, i % 2) for i in range(40)], "a double, t0 int, t1 int")
+def test_a_failed_head_leaves_the_others(spark):
+    df = spark.createDataFrame([(float(i), i % 2, i % 3) for i in range(40)], "a double, t0 int, t1 int")
     failed = {}
-    heads = models.fit_heads(df, ["a"], ["t0", "t1"], models.BoostParams(trees=2), failed=failed)
-    assert list(heads.models) == ["t0"] and failed == {"t1": "no fit"}
-    with pytest.raises(RuntimeError):
+    heads = models.fit_heads(df, ["a"], ["t0", "t1"], BoostParams(trees=2), failed=failed)
+    assert list(heads.models) == ["t0"] and list(failed) == ["t1"] and "labels" in failed["t1"]
+    with pytest.raises(ValueError):
         models.fit_heads(df, ["a"], ["t1"])
 
 
-def test_preparation_learns_from_the_given_rows_only(spark):
-    schema = ", ".join(f"{c} string" for c in modeling.CODED) + ", v double"
-    width = len(modeling.CODED)
-    seen = spark.createDataFrame([(*["a"] * width, 1.0), (*["c"] * width, 3.0)], schema)
-    other = spark.createDataFrame([(*["b"] * width, None), (*["c"] * width, 99.0), (*[None] * width, None)], schema)
-    rows = modeling.fit_preparation(seen, ["v"])(other).collect()
-    assert [r.v for r in rows] == [2.0, 99.0, 2.0]
-    assert [r[f"{modeling.CODED[0]}_code"] for r in rows] == [2, 1, 2]
+def test_codes_are_learnt_from_the_given_rows_only(spark):
+    schema = ", ".join(f"{c} string" for c in modeling.CODED)
+    rows = lambda *values: spark.createDataFrame([[v] * len(modeling.CODED) for v in values], schema)
+    found = modeling.fit_coding(rows("a", "c"))(rows("b", "c", None)).collect()
+    assert [r[f"{modeling.CODED[0]}_code"] for r in found] == [2, 1, 2]
 
 
-def test_feature_attribution_covers_features(spark, data_dir):
-    out = modeling.feature_attribution(spark, data_dir, samples=4).toPandas()
-    _, _, feats = modeling._triage_parts(spark, data_dir)
-    assert set(out.feature) <= set(feats)
-    assert out.groupby("hadm_id").feature.nunique().max() <= len(feats)
-    assert out.phi.notna().all()
+def test_feature_attribution_sums_to_the_margin(spark, data_dir):
+    out = modeling.feature_attribution(spark, data_dir).toPandas()
+    train, test, feats = modeling._triage_parts(spark, data_dir)
+    assert set(out.feature) == set(feats) and (out.groupby("hadm_id").size() == len(feats)).all()
+    assert out.hadm_id.nunique() == test.count()
+    by_admission = out.groupby("hadm_id").agg(phi=("phi", "sum"), margin=("margin", "first"))
+    assert np.ptp(by_admission.margin - by_admission.phi) < 1e-6
 
 
 def test_heads_recover_a_planted_signal(spark):
@@ -121,10 +117,10 @@ def test_a_weak_signal_gets_its_trees(spark):
     y = (0.3 * x.sum(1) + rng.normal(size=3000) > 0).astype(int)
     df = spark.createDataFrame([(*map(float, row), int(t)) for row, t in zip(x, y)], "a double, b double, c double, t0 int")
     model = models.fit_heads(df, ["a", "b", "c"], ["t0"]).models["t0"]
-    assert model.getNumTrees >= 10 and len(model.treeWeights) == model.getNumTrees
+    assert len(model.trees) >= 10
 
 
 def test_growing_waits_for_a_later_gain():
-    assert models.best_length([3, 2, 2.5, 2.4, 1, 4, 4, 4], 3) == (5, True)
-    assert models.best_length([3, 2, 2.5, 2.4, 1, 4], 2) == (2, True)
-    assert models.best_length([3, 2, 1], 2) == (3, False)
+    assert best_length([3, 2, 2.5, 2.4, 1, 4, 4, 4], 3) == (5, True)
+    assert best_length([3, 2, 2.5, 2.4, 1, 4], 2) == (2, True)
+    assert best_length([3, 2, 1], 2) == (3, False)

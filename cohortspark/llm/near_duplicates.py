@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 PART, WHOLE, SIZE, SAME, NEAR = range(5)
 
+#: Size of the table that counts shingles (2 to this), and of the filter that tells which texts are compared.
+SLOT_BITS, FILTER_BITS = 20, 25
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of `width` words, lower-cased in A-Z; with fewer words, of them all."""
@@ -54,39 +58,38 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-class Parts:
-    """Splits shingle sets so that two sets with a Jaccard similarity of `percent` or more have a part in common.
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many documents have each shingle, at least: shingles are counted in a table of fixed size, several to a place."""
+    pieces, size = 64, 1 << SLOT_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.uint32)
+        for batch in batches:
+            total += np.bincount(slots(np.concatenate([*shingle_sets(batch.column(0), width), np.zeros(0, np.uint64)])), minlength=size).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array([c.tobytes() for c in np.split(total, pieces)], pa.binary())],
+                                         names=["piece", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in table.column("counts").to_pylist())
+        return pa.table({"piece": table.column("piece")[:1], "counts": [np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()]})
+
+    counted = texts_of(docs).select("text").mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary")
+    found = sorted(counted.collect(), key=lambda r: r.piece)
+    return np.concatenate([np.frombuffer(r.counts, np.uint32) for r in found] or [np.zeros(size, np.uint32)])
 
-    Similar sets of at most u shingles differ in at most k = 2u (100 - percent) / (100 + percent). Dealt by hash into
-    more than k parts, at least one part is the same in both. Sizes are in classes with a k each; a set is also
-    split for the next classes where similar larger sets can be. A set with no more than k parts that aren't empty could
-    agree on empty ones only, so such sets get one more part in common.
-    """
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        self.classes, low = [], 0  # (smallest size, parts, k)
-        while low < 1 << 40:
-            high = max(low + 1, low * 27 // 20)
-            k = 2 * high * (100 - percent) // (100 + percent)
-            self.classes.append((low + 1, k + 1 + k // 8 + (k > 0), k))
-            low = high
-        self.lows = [c[0] for c in self.classes]
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's parts, each with its class."""
-        n, found = len(shingles), []
-        values, high = mixed(shingles + np.uint64(1)), shingles >> np.uint64(32)
-        c = int(np.searchsorted(self.lows, n, "right")) - 1
-        while c < len(self.lows) and (self.lows[c] <= n or self.lows[c] * self.percent <= 100 * n):
-            _, parts, k = self.classes[c]
-            part = high * np.uint64(parts) >> np.uint64(32)  # ascending, as the shingles are
-            starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            found.append(mixed(np.add.reduceat(values, starts) + mixed(part[starts] + np.uint64(c << 40))))
-            if len(starts) <= k:
-                found.append(mixed(np.array([c + (1 << 50)], np.uint64)))
-            c += 1
-        return np.concatenate(found)
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that two sets with a Jaccard similarity of `percent` or more have one in common.
+
+    Such sets share at least `least` shingles of each. In an order that holds for all sets, the first shared shingle then has at least
+    `least` - 1 of them behind it in both. Any such order does; from rare to common, few other sets share what comes first.
+    """
+    least = -(-percent * len(shingles) // 100)
+    return shingles[np.argsort(counts[slots(shingles)], kind="stable")[:len(shingles) - least + 1]]
 
 
 def to_smallest(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,16 +109,15 @@ def unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[new], b[new]
 
 
-def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """kind, a, b: each document's number of shingles (SIZE), its link to an equal set (SAME) or to one with an equal part (NEAR).
+def shared_parts(docs: DataFrame, width: int, percent: int, counts: Broadcast) -> DataFrame:
+    """kind, a, b: each document's number of shingles (SIZE), its link to an equal set (SAME) or to one that shares a rare shingle (NEAR).
 
-    Links lead to the smallest id that shares the set or part. They are drawn within each batch first, which then
-    sends one entry for each set or part, however many documents have it.
+    Links lead to the smallest id that has the same set or shingle. They are drawn within each batch first, which then
+    sends one entry for each set or shingle, however many documents have it.
     """
     buckets = bucket_count(docs)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -127,7 +129,7 @@ def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
             if not len(full):
                 continue
             whole = np.array([mixed(s).sum(dtype=np.uint64) for s in sets if len(s)]) + sizes[full].astype(np.uint64)
-            split_sets = [parts.of(sets[i]) for i in full]
+            split_sets = [rarest(sets[i], counts.value, percent) for i in full]
             for kind, link, keys, owners in ((WHOLE, SAME, mixed(whole), ids[full]),
                                              (PART, NEAR, np.concatenate(split_sets), np.repeat(ids[full], [len(p) for p in split_sets]))):
                 keys, smallest, a, b = to_smallest(keys, owners)
@@ -234,13 +236,12 @@ def search_blocks(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.groupBy("candidates", "block").applyInArrow(search, "a long, b long")
 
 
-def part_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id and the hash of each part of its set (part), for rows (doc_id, text)."""
+def part_keys(texts: DataFrame, width: int, percent: int, counts: Broadcast) -> DataFrame:
+    """doc_id and each of its rarest shingles (part), for rows (doc_id, text)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
         for batch in batches:
-            found = [parts.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in shingle_sets(batch.column(1), width)]
+            found = [rarest(s, counts.value, percent).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in shingle_sets(batch.column(1), width)]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column(0).to_numpy(), [len(f) for f in found])), pa.array(np.concatenate(found))],
                                                  names=["doc_id", "part"])
@@ -252,7 +253,7 @@ def block_pairs(pieces: DataFrame, parts: DataFrame, block_shingles: int) -> Dat
     """Rows for search_blocks that look for what is outside a group's largest piece in the blocks of the others.
 
     `pieces` has candidates, doc_id, n_shingles, block and piece. A document is searched for in those other blocks only
-    where one of its parts is. What is searched for in a block is cut into blocks itself, each with a copy of that block.
+    where one of its rarest shingles is. What is searched for in a block is cut into blocks itself, each with a copy of that block.
     """
     largest = pieces.groupBy("candidates", "piece").count().groupBy("candidates").agg(F.max_by("piece", F.struct("count", "piece")).alias("largest"))
     apart = pieces.join(largest, "candidates").filter("piece <> largest").withColumnRenamed("block", "own").drop("largest")
@@ -267,24 +268,34 @@ def block_pairs(pieces: DataFrame, parts: DataFrame, block_shingles: int) -> Dat
             .unionByName(pieces.join(turns, ["candidates", "block"]).withColumn("turn", every).withColumn("asked", F.lit(False)).select(columns)))
 
 
+def only_texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts whose doc_id is among `ids`, and a few more: a filter of fixed size keeps the rest out of the shuffle that follows."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bit = lambda s: F.expr(f"shiftleft(1L, CAST({s} % 64 AS int))")
+    words = (ids.select(slot.alias("s")).groupBy(F.floor(F.col("s") / 64).alias("word")).agg(F.bit_or(bit("s")).alias("bits")))
+    return (texts.withColumn("_slot", slot).join(F.broadcast(words), F.floor(F.col("_slot") / 64) == F.col("word"))
+            .filter(F.col("bits").bitwiseAND(bit("_slot")) != 0).select(texts.columns))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest doc_id that links lead to.
 
     Two documents are linked when the Jaccard similarity of their shingle sets is at least `percent`. Null texts and
     those without a word have an empty set and no link. Rows with equal doc_id have a row each and share their links.
 
-    Documents that share a part of their sets are candidates; of exact copies one stands for all. Each group of
+    Documents that share one of their rarest shingles are candidates; of exact copies one stands for all. Each group of
     candidates is compared in one task, or in blocks if it is large: every block also gets the group's smallest document,
     and what isn't joined with the group's largest piece after that is searched for in the other blocks, a block of it at
     a time. So nothing is missed, no task holds more than two blocks, and near copies, however many, meet in their own
     block only.
     """
-    found = stored(shared_parts(docs, width, percent), "shared")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
+    found = stored(shared_parts(docs, width, percent, counts), "shared")
     sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     same = found.filter(F.col("kind") == SAME).select("a", "b")
     near = found.filter(F.col("kind") == NEAR).select("a", "b")
 
-    # Copies join their group's parts of the collection, so they are left out only after the groups are known.
+    # Copies link what shares a shingle with any of them, so they are left out only after the groups are known.
     copies = same.select(F.col("a").alias("doc_id")).distinct().withColumn("copy", F.lit(True))
     grouped = (components(near.union(same)).select(F.col("node").alias("doc_id"), F.col("component").alias("candidates")).join(sizes, "doc_id")
                .groupBy("candidates", "doc_id").agg(F.sum("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows"))
@@ -294,7 +305,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
     grouped = stored(grouped.join(blocks, "candidates"), "candidates")
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    texts = texts_of(docs)
+    texts = only_texts_of(grouped, texts_of(docs))
     dealt = grouped.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("candidates"), everywhere).otherwise(F.array(own))))
     dealt = dealt.withColumn("asked", F.lit(False)).withColumn("piece", F.lit(0).cast("long"))
     links = stored(search_blocks(dealt.join(texts, "doc_id"), width, percent), "links")
@@ -304,7 +315,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
         joined = components(links)
         pieces = stored(large.join(joined, F.col("doc_id") == F.col("node"), "left")
                         .select("candidates", "doc_id", "n_shingles", own.alias("block"), F.coalesce("component", "doc_id").alias("piece")), "pieces")
-        parts = stored(part_keys(pieces.select("doc_id").join(texts, "doc_id"), width, percent), "parts")
+        parts = stored(part_keys(pieces.select("doc_id").join(texts, "doc_id"), width, percent, counts), "parts")
         again = block_pairs(pieces, parts, block_shingles)
         links = links.union(search_blocks(again.join(texts, "doc_id"), width, percent))
 

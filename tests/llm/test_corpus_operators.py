@@ -84,7 +84,8 @@ def test_near_copies_meet_through_copies_in_other_partitions(spark):
 def test_no_task_compares_a_large_group_of_unlike_documents(spark, monkeypatch):
     compared, search = [], near_duplicates.search_blocks
     monkeypatch.setattr(near_duplicates, "search_blocks", lambda rows, *how: compared.append(rows) or search(rows, *how))
-    docs = spark.createDataFrame([(i, f"common a{i} b{i} c{i}") for i in range(200)], "doc_id long, text string")
+    # Any two share at most two of four words, but no word is rare, so all are candidates of one group.
+    docs = spark.createDataFrame([(i, f"a{i % 20} b{i // 20} c{i % 19} d{i % 17}") for i in range(200)], "doc_id long, text string")
     found = by_id(near_duplicates.near_duplicates(docs, 1, 60, 80), "component_id")
     assert found == {i: (i,) for i in range(200)}
     assert len(compared) == 2

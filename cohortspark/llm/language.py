@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ MAX_TRAINING_ROWS = 2000
 LANDMARKS = 256
 RIDGE = 1e-3
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 PREDICTED = "doc_id long, lang_pred string, score double"
 
@@ -62,11 +62,12 @@ class LanguageModel:
 def training_rows(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
     """A sample of at most about max_rows labelled rows, as many of each language where there are enough; by id, so reruns agree."""
     labelled = docs.filter("doc_id IS NOT NULL AND lang IS NOT NULL AND text IS NOT NULL")
-    counts = labelled.groupBy("lang").count()
-    languages = max(1, counts.count())
-    share = F.least(F.lit(1.0), F.lit(max_rows / languages) / F.col("count"))
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not counts:
+        return labelled.select("doc_id", "text", "lang")
+    shares = F.create_map(*[F.lit(v) for lang, n in counts.items() for v in (lang, min(1.0, max_rows / len(counts) / n))])
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return labelled.join(counts, "lang").filter(chance < share).select("doc_id", "text", "lang")
+    return labelled.filter(chance < F.element_at(shares, F.col("lang"))).select("doc_id", "text", "lang")
 
 
 def fit(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, landmarks: int = LANDMARKS, ridge: float = RIDGE) -> LanguageModel | None:

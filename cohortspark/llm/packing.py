@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -29,8 +30,34 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+#: White space as the tokenizer's split knows it, in runs that are too long for its regular expression.
+LONG_RUN = 10_000
+LONG_BLANKS = re.compile(f"[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{{{LONG_RUN},}}")
+
+
+class Encoder:
+    """Encodes texts, also with very long runs of white space.
+
+    The split takes such a run as one part, but leaves its last character to a word that follows. So a run is encoded
+    as a part of its own, and the texts around it by themselves, with equal ids.
+    """
+
+    def __init__(self, encoding):
+        self.encoding = encoding
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN:
+            return self.encoding.encode_ordinary(text)
+        ids, done = [], 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.encoding.encode_ordinary(text[done:run.start()]) + self.encoding._encode_single_piece(text[run.start():end])
+            done = end
+        return ids + self.encoding.encode_ordinary(text[done:])
+
+
 @functools.lru_cache(maxsize=2)
-def encoder(path: str):
+def encoder(path: str) -> Encoder:
     """A fast encoder for a byte-level BPE tokenizer file; ids equal those of the tokenizers library.
 
     Byte-level vocabularies write each byte as a printable character: printable ones as they are,
@@ -45,7 +72,7 @@ def encoder(path: str):
         spec = json.load(f)
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -306,11 +306,11 @@ def without_repeats(docs: DataFrame, match: int = MATCH_BYTES) -> DataFrame:
 
     spans = repeated_spans(docs, match)
     changed = with_spans(docs, spans).filter("text IS NOT NULL AND spans IS NOT NULL").mapInArrow(cut, "_id long, _text string")
-    text = F.coalesce("_text", "text")
-    new = {"text": text}
+    cut_text = changed["_text"]
+    new = {"text": F.coalesce(cut_text, docs["text"])}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(F.col("_text").isNotNull(), F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return docs.join(changed, docs.doc_id == changed._id, "left").select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+        new["n_chars"] = F.when(cut_text.isNotNull(), F.length(cut_text)).otherwise(docs["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return docs.join(changed, docs["doc_id"] == changed["_id"], "left").select(*[new.get(c, docs[f"`{c}`"]).alias(c) for c in docs.columns])
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

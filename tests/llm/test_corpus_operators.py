@@ -154,6 +154,15 @@ def test_encoder_equals_the_tokenizers_library():
         assert packing.encoder(packing.default_tokenizer()).encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("run", [" " * 2_000_000, "\n" * 2_000_000, " \t\n\u3000" * 5_000])
+def test_long_runs_of_white_space_keep_their_ids(run):
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(packing.default_tokenizer())
+    for text in (f"A word{run}and more", f"{run}", f"end.{run}", f"{run}'s \n{run}x"):
+        assert packing.encoder(packing.default_tokenizer()).encode_ordinary(text) == other.encode(text, add_special_tokens=False).ids
+
+
 def test_mix_meets_its_targets(docs, texts):
     found = mixing.taken_words(docs).toPandas()
     assert sorted(found.doc_id) == sorted(texts)
@@ -198,6 +207,18 @@ def test_languages_of_held_out_documents(spark, docs, nothing):
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
 
 
+def test_numbers_that_look_like_letters_have_no_language(spark):
+    rows = [(i, f"some words of text {i}", "en", 0) for i in range(20)] + [(20, "\u00bd \u00b2 \u2167", None, 0), (21, "\u65e5\u672c", None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, count int")
+    found = by_id(language.identify(docs, language.fit(docs)), "lang_pred")
+    assert found[20] == ("und",) and found[21] == ("en",) and found[3] == ("en",)
+
+
+def test_repeats_are_cut_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "a repeated passage " * 9, "mine", 5) for i in range(2)], "doc_id long, text string, _text string, _id int")
+    assert by_id(repeated_passages.without_repeats(docs), "_text", "_id") == {0: ("mine", 5), 1: ("mine", 5)}
+
+
 def test_known_languages_are_kept_with_and_without_labels(spark, docs, texts):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {i for i, t in texts.items() if re.search(r"[^\W\d_]", t or "")}

@@ -234,6 +234,34 @@ def roc_auc(scores: DataFrame, by: list[str] = BY, head: str | None = "head", ma
     return per.unionByName(macro)
 
 
+def group_performance(scores: DataFrame, thresholds: DataFrame, attributes: list[str], by: list[str] = BY) -> DataFrame:
+    """Per group of `by`, attribute and value (null is a value of its own), and once for all rows as attribute and value 'all': n, positives,
+    auc, recall and false alarm rate at the group's shared threshold, and calibration_gap, the mean score less the share of positives.
+
+    Every row belongs to a group of each attribute. Rows are counted once, by score and all attributes; the groups share these counts.
+    """
+    counts = scored(scores).groupBy(*by, *attributes, "prob").agg(
+        F.sum("y").cast("long").alias("pos"), (F.count(F.lit(1)) - F.sum("y")).cast("long").alias("neg"))
+    # Groups are told apart by text and whether there is any, since positions need groups without nulls.
+    groups = F.array(F.struct(F.lit("all").alias("attribute"), F.lit(True).alias("known"), F.lit("all").alias("value")),
+                     *[F.struct(F.lit(a).alias("attribute"), F.col(a).isNotNull().alias("known"), F.coalesce(F.col(a), F.lit("")).alias("value"))
+                       for a in attributes])
+    keys = [*by, "attribute", "known", "value"]
+    hist = (counts.select(*by, "prob", "pos", "neg", F.explode(groups).alias("g")).select(*by, "g.*", "prob", "pos", "neg")
+            .groupBy(*keys, "prob").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    ranked = running_totals(hist, keys, [F.col("prob").asc()], {"below": F.col("neg")}, totals=False).join(thresholds.select(*by, "threshold"), by)
+    alarm, total = F.col("prob") >= F.col("threshold"), F.col("pos") + F.col("neg")
+    sums = ranked.groupBy(*keys).agg(
+        F.sum(total).alias("n"), F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(F.col("prob") * total).alias("scores"),
+        F.sum(F.col("pos") * (F.col("below") - 0.5 * F.col("neg"))).alias("won"),
+        F.sum(F.when(alarm, F.col("pos")).otherwise(0)).alias("found"), F.sum(F.when(alarm, F.col("neg")).otherwise(0)).alias("alarms"))
+    share = lambda part, whole: F.when(whole > 0, part / whole)
+    return sums.select(*by, "attribute", F.when(F.col("known"), F.col("value")).alias("value"), "n", "positives",
+                       share(F.col("won"), F.col("positives") * F.col("negatives")).alias("auc"),
+                       share(F.col("found"), F.col("positives")).alias("recall"), share(F.col("alarms"), F.col("negatives")).alias("false_alarm_rate"),
+                       ((F.col("scores") - F.col("positives")) / F.col("n")).alias("calibration_gap"))
+
+
 def average_precision(scores: DataFrame, by: list[str] = BY) -> DataFrame:
     """Sum over distinct descending thresholds of recall gain times precision; null when the
     group has no positives or no negatives."""

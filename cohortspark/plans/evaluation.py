@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark import presets
-from cohortspark.operators import calibration, metrics
+from cohortspark.operators import calibration, episodes, features, metrics
 from cohortspark.sources.tables import read_table
 
 BY = ["model", "head"]
@@ -146,3 +146,13 @@ def sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     s = metrics.scored(scores(spark, data_dir))
     cal = calibration.fit_platt(_tuning(s), BY)
     return cal.transform(_held_out(s)).select("score_id", "model", "head", "prob", "a", "b", "calibrated")
+
+
+def subgroup_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discrimination, missed cases, false alarms and calibration of each model and head by sex, race and age band.
+    All groups share the head's threshold with the best F1."""
+    s = scores(spark, data_dir)
+    facts = (read_table(spark, data_dir, "prescription_rows").filter("hadm_id IS NOT NULL").groupBy("hadm_id")
+             .agg(*[episodes.first_value(c, "rx_row_id").alias(c) for c in ("gender", "race", "anchor_age")])
+             .withColumn("age_band", features.bin_values(F.col("anchor_age"))))
+    return metrics.group_performance(s.join(facts, "hadm_id", "left"), metrics.best_thresholds(s, presets.F1_GRID), ["gender", "race", "age_band"])

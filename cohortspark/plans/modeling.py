@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.operators import features, metrics, models, panel as panel_ops, prepare, signals, splits
-from cohortspark.operators.boosting import BoostParams
+from cohortspark.operators.boosting import BoostParams, fit_boosted
+from cohortspark.plans import resampling
 from cohortspark.plans.cohort import bucket_counts_frame, enriched_panel_frame, master_frame, mean_columns
 from cohortspark.plans.panel import labels_panel_frame
 from cohortspark.session import output_path
@@ -26,6 +27,9 @@ HEADS = prepare.MODEL_TARGETS
 PARAMS = BoostParams(trees=300, rate=0.1, depth=3, min_leaf=5, patience=30)
 #: For tables of hundreds of features, many of them alike: each tree sees a quarter.
 WIDE_PARAMS = BoostParams(trees=300, rate=0.1, depth=3, columns=0.25, min_leaf=5, patience=30)
+#: The triage model's two families: leaf-wise and level-wise trees.
+LEAFWISE = BoostParams(trees=300, rate=0.05, leaves=31, depth=16, min_leaf=20, l2=0.0, patience=30)
+DEPTHWISE = BoostParams(trees=300, rate=0.05, depth=6, subsample=0.8, columns=0.8, l2=1.0, patience=30)
 NUMERIC_SPINE = ["anchor_age", "n_drugs", "n_routes", *presets.DRUG_CLASSES]
 
 
@@ -98,6 +102,51 @@ def triage_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return result
 
 
+def blended_triage_model(spark: SparkSession, data_dir: str, strategy: str = "hybrid", out_dir: str | None = None) -> DataFrame:
+    """Two boosted families per diagnosis group, each calibrated, and the mean of their probabilities for held-out admissions.
+
+    A fifth of the training admissions is held out first, for stopping, calibration and thresholds. The others are resampled per
+    group by `strategy` (none, smote, adasyn or hybrid). Saves both families' heads.
+    """
+    resampling.check_strategy(strategy)
+    train, test, feats = _triage_parts(spark, data_dir)
+    flagged = (models.holdout_flag(train, "hadm_id").select("hadm_id", "_holdout", *HEADS, F.array(*[F.col(c).cast("double") for c in feats]).alias("f"))
+               .checkpoint(eager=True))
+    columns = [F.col("f")[i].alias(c) for i, c in enumerate(feats)]
+    hold = flagged.filter("_holdout").select("hadm_id", *HEADS, *columns)
+
+    def training_set(head: str) -> DataFrame:
+        rows = flagged.filter(~F.col("_holdout")).select(F.col("hadm_id").alias("id"), "f", F.col(head).alias("label"))
+        label, synthetic = resampling.synthetic_rows(rows, resampling.HEAD_RATIOS[head], len(feats), strategy)
+        parts = [rows.select("f", "label"), *(p.select("f", F.lit(label).alias("label")) for p in synthetic)]
+        held = flagged.filter("_holdout").select("f", F.col(head).alias("label"), F.lit(True).alias("stop"))
+        for part in parts:
+            held = held.unionByName(part.withColumn("stop", F.lit(False)))
+        return held.select(*columns, "label", "stop")
+
+    with ThreadPoolExecutor(max_workers=len(HEADS)) as pool:  # heads are resampled side by side
+        sets = list(pool.map(training_set, HEADS))
+    root = output_path(spark, "blended_triage_model", out_dir)
+    labels, keys = {h: h for h in HEADS}, ["hadm_id", "head"]
+    scored = {}
+    for family, params in (("leafwise", LEAFWISE), ("depthwise", DEPTHWISE)):
+        fitted = [f["label"] for f in fit_boosted(sets, feats, ["label"], F.col("stop"), params)]
+        heads = models.HeadSet(feats, {h: m for h, m in zip(HEADS, fitted, strict=True) if not isinstance(m, float)},
+                               {h: m for h, m in zip(HEADS, fitted, strict=True) if isinstance(m, float)})
+        models.calibrate(heads, models.score_heads(heads, hold, ["hadm_id"], labels))
+        models.save_heads(spark, heads, f"{root}/{family}")
+        trees = F.create_map(*[F.lit(v) for h in HEADS for v in (h, len(heads.models[h].trees) if h in heads.models else 0)])
+        scored[family] = [models.apply_calibration(heads, models.score_heads(heads, df, ["hadm_id"], labels)).select(
+            *keys, "y", F.col("prob").alias(f"{family}_prob"), F.element_at(trees, F.col("head")).alias(f"{family}_trees")) for df in (hold, test)]
+    blended = [a.join(b.drop("y"), keys).withColumn("prob", (F.col("leafwise_prob") + F.col("depthwise_prob")) / 2)
+               for a, b in zip(*scored.values(), strict=True)]
+    tuned = models.HeadSet(feats, {})
+    models.tune_thresholds(tuned, blended[0], presets.F1_GRID)
+    return write_and_read(models.predict(tuned, blended[1]).select(
+        "hadm_id", _head_index().alias("head"), "y", "leafwise_prob", "depthwise_prob", "prob", "leafwise_trees", "depthwise_trees", "threshold", "pred"),
+        f"{root}/predictions")
+
+
 def save_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fits the triage heads, saves model, calibrator and threshold per head, loads them back and
     scores the held-out admissions with both: one row per head with the largest difference."""

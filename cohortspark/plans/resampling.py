@@ -56,15 +56,41 @@ def adasyn_oversample(spark: SparkSession, data_dir: str, head: str = "t2", seed
     return _expand(synth, label)
 
 
-STRATEGIES = ("none", "smote", "adasyn")
+STRATEGIES = ("none", "smote", "adasyn", "hybrid")
+
+
+def check_strategy(strategy: str) -> None:
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {', '.join(STRATEGIES)}, not {strategy!r}")
+
+
+def synthetic_rows(rows: DataFrame, ratio: float, dim: int, strategy: str, seed: int = SEED) -> tuple[int, list[DataFrame]]:
+    """The minority label of `rows` (id, f, label) and tables of synthetic minority rows (f) that raise its count to ratio times the other's.
+
+    None where there are under six positives. Hybrid makes half of the rows by SMOTE, and the others by ADASYN from all rows so far.
+    """
+    label, m, big = _class_counts(rows, "label")
+    missing = int(min(ratio, 1.0) * big - m)
+    if strategy == "none" or (m if label == 1 else big) < MIN_POSITIVES or missing <= 0:
+        return label, []
+    parts = []
+    if strategy in ("smote", "hybrid"):
+        minority = rows.filter(F.col("label") == label).select("id", "f")
+        parts.append(resample.smote(minority, missing if strategy == "smote" else missing // 2, dim, 5, seed).select("f", "synthetic_id"))
+    if strategy == "hybrid":
+        parts[0] = parts[0].checkpoint(eager=True)
+        rows = rows.unionByName(parts[0].select((-1 - F.col("synthetic_id")).alias("id"), "f", F.lit(label).alias("label")))
+        missing -= missing // 2
+    if strategy in ("adasyn", "hybrid"):
+        parts.append(resample.adasyn(rows, label, missing, dim, 5, seed))
+    return label, [p.select("f") for p in parts]
 
 
 def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote", seed: int = SEED) -> DataFrame:
     """Per target, the training rows plus int(ratio * M - m) synthetic minority rows (ratio 1, or
     0.8 for the last target); a target with under six positives is returned unchanged. Rows held
     out by the 80/20 split never appear."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {', '.join(STRATEGIES)}, not {strategy!r}")
+    check_strategy(strategy)
     rows = labeled_rows(spark, data_dir)
     split = splits.random_split(rows.select("id"), "id", 0.2, seed).filter(F.col("split") == "train")
     # Every head reads the training rows many times: derive them once, into the checkpoint folder.
@@ -75,20 +101,10 @@ def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote"
         original = train.select(F.lit(head).alias("head"), F.col("id").alias("hadm_id"),
                                 F.lit(False).alias("synthetic"), F.col(head).alias("label"),
                                 *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)])
-        label, m, big = _class_counts(train, head)
-        positives = m if label == 1 else big
-        n_synth = int(min(ratio, 1.0) * big - m)
-        if strategy == "none" or positives < MIN_POSITIVES or n_synth <= 0:
-            return [original]
-        labeled = train.select("id", "f", F.col(head).alias("label"))
-        if strategy == "adasyn":
-            synth = resample.adasyn(labeled, label, n_synth, len(LAB_MEANS), 5, seed)
-        else:
-            synth = resample.smote(labeled.filter(F.col("label") == label).select("id", "f"), n_synth,
-                                   len(LAB_MEANS), 5, seed)
-        return [original, synth.select(F.lit(head).alias("head"), F.lit(None).cast("long").alias("hadm_id"),
-                                       F.lit(True).alias("synthetic"), F.lit(label).alias("label"),
-                                       *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)])]
+        label, synthetic = synthetic_rows(train.select("id", "f", F.col(head).alias("label")), ratio, len(LAB_MEANS), strategy, seed)
+        return [original, *(part.select(F.lit(head).alias("head"), F.lit(None).cast("long").alias("hadm_id"),
+                                        F.lit(True).alias("synthetic"), F.lit(label).alias("label"),
+                                        *[F.col("f")[i].alias(c) for i, c in enumerate(LAB_MEANS)]) for part in synthetic)]
 
     # Heads are independent chains of small jobs; Spark runs the jobs of different heads side by side.
     with ThreadPoolExecutor(max_workers=len(HEAD_RATIOS)) as pool:

@@ -31,6 +31,18 @@ def test_triage_model_learns(spark):
     assert _aucs(spark.createDataFrame(out), ["head"]).auc.mean() >= 0.6
 
 
+def test_blended_families_learn(spark):
+    out = modeling.blended_triage_model(spark, scale_dir("sf0.1")).toPandas()
+    assert not out.duplicated(["hadm_id", "head"]).any() and (out.groupby("hadm_id").size() == 8).all()
+    assert out[["leafwise_prob", "depthwise_prob"]].stack().between(0, 1).all()
+    assert np.allclose(out.prob, (out.leafwise_prob + out.depthwise_prob) / 2)
+    assert out.leafwise_trees.between(1, 300).all() and out.depthwise_trees.between(1, 300).all()
+    assert ((out.prob >= out.threshold).astype(int) == out.pred).all()
+    assert _aucs(spark.createDataFrame(out), ["head"]).auc.mean() >= 0.6
+    with pytest.raises(ValueError):
+        modeling.blended_triage_model(spark, scale_dir("sf0.1"), strategy="more")
+
+
 def test_saved_heads_score_identically(spark, data_dir):
     out = modeling.save_heads(spark, data_dir).toPandas()
     assert len(out) == 8

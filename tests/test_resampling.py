@@ -101,3 +101,14 @@ def test_oversample_heads_keeps_test_rows_out(spark):
     originals = out[~out.synthetic]
     assert originals.groupby("head").hadm_id.nunique().nunique() == 1
     assert out[out.synthetic].hadm_id.isna().all()
+
+
+def test_both_methods_together_fill_the_gap(spark):
+    rng = np.random.default_rng(3)
+    f = rng.normal(size=(90, 2))  # made-up rows, a fifth of them positive
+    rows = spark.createDataFrame([(i, x.tolist(), int(i % 5 == 0)) for i, x in enumerate(f)], "id long, f array<double>, label int")
+    label, parts = resampling.synthetic_rows(rows, 1.0, 2, "hybrid")
+    assert label == 1 and [p.count() for p in parts] == [27, 27]
+    assert resampling.synthetic_rows(rows, 1.0, 2, "none") == (1, [])
+    with pytest.raises(ValueError):
+        resampling.oversample_heads(spark, "", strategy="both of them")

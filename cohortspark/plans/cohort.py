@@ -71,13 +71,13 @@ def enriched_panel_frame(spark: SparkSession, data_dir: str, with_counts: bool =
 def episode_spine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per admission: first non-null demographics, sorted DRG sets, distinct drug and
     route counts and six drug-class flags. Written as a table, replacing earlier output."""
-    return write_and_read(spine_frame(spark, data_dir), output_path(spark, "episode_spine", out_dir))
+    return write_and_read(spine_frame(spark, data_dir), output_path(spark, "episode_spine", out_dir, data_dir))
 
 
 def diagnosis_buckets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each coded diagnosis once per matching cardiovascular bucket; also writes the per-bucket
     totals report beside the classified rows."""
-    root = output_path(spark, "diagnosis_buckets", out_dir)
+    root = output_path(spark, "diagnosis_buckets", out_dir, data_dir)
     classified = write_and_read(classified_frame(spark, data_dir), f"{root}/classified")
     write_table(codes.bucket_totals(classified), f"{root}/bucket_totals")
     return classified
@@ -91,18 +91,18 @@ def bucket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def episode_bucket_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The spine with one count column per bucket (0 where none); written as a table."""
     return write_and_read(bucket_counts_frame(spark, data_dir),
-                          output_path(spark, "episode_bucket_counts", out_dir))
+                          output_path(spark, "episode_bucket_counts", out_dir, data_dir))
 
 
 def lab_signal_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per admission, min, max, mean, sample std and strict abnormal flag of the 21 labs."""
-    return write_and_read(lab_summary_frame(spark, data_dir), output_path(spark, "lab_signal_summary", out_dir))
+    return write_and_read(lab_summary_frame(spark, data_dir), output_path(spark, "lab_signal_summary", out_dir, data_dir))
 
 
 def vital_signal_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per admission, min, max, mean, sample std and abnormal flag of the seven vitals. Also
     writes the final panel: the bucket-count spine with lab and vital summaries."""
-    root = output_path(spark, "vital_signal_summary", out_dir)
+    root = output_path(spark, "vital_signal_summary", out_dir, data_dir)
     vitals = write_and_read(vital_summary_frame(spark, data_dir), f"{root}/vitals")
     labs = lab_summary_frame(spark, data_dir)
     panel = signals.enrich_spine(signals.enrich_spine(bucket_counts_frame(spark, data_dir), labs), vitals)
@@ -114,7 +114,7 @@ def lab_item_statistics(spark: SparkSession, data_dir: str, out_dir: str | None
     """Per admission and lab item of the 16 selected labs: last, min, max, mean, sample std, count."""
     values = lab_values(spark, data_dir, presets.ITEM_STAT_LABS)
     stats = signals.item_summary(values)
-    return write_and_read(stats, output_path(spark, "lab_item_statistics", out_dir))
+    return write_and_read(stats, output_path(spark, "lab_item_statistics", out_dir, data_dir))
 
 
 def observation_window_summary(spark: SparkSession, data_dir: str, hours: float = 12.0) -> DataFrame:
@@ -158,7 +158,7 @@ def trajectory_frames(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def trajectory_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per admission and signal, trajectory features of the time-ordered value series; the lab
     and vital tables are written separately and returned together."""
-    root = output_path(spark, "trajectory_features", out_dir)
+    root = output_path(spark, "trajectory_features", out_dir, data_dir)
     lab_traj, vital_traj = trajectory_frames(spark, data_dir)
     labs = write_and_read(lab_traj, f"{root}/lab")
     vitals = write_and_read(vital_traj, f"{root}/vital")
@@ -181,7 +181,7 @@ def master_frame(spark: SparkSession, data_dir: str, coded: str = "diagnoses_icd
 def master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per admission: the final panel (spine, bucket counts, lab and vital summaries)
     with every trajectory feature pivoted wide as {domain}_{stat}_{label}; written as a table."""
-    return write_and_read(master_frame(spark, data_dir), output_path(spark, "master_table", out_dir))
+    return write_and_read(master_frame(spark, data_dir), output_path(spark, "master_table", out_dir, data_dir))
 
 
 def merge_lab_summaries(spark: SparkSession, table_path: str, batch: int, new_events: DataFrame,

@@ -90,7 +90,7 @@ def triage_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Saves the heads and writes per-head test metrics."""
     train, test, feats = _triage_parts(spark, data_dir)
     heads = _fit_calibrated(train, feats, presets.F1_GRID)
-    root = output_path(spark, "triage_model", out_dir)
+    root = output_path(spark, "triage_model", out_dir, data_dir)
     models.save_heads(spark, heads, f"{root}/heads")
     out = _scored_output(heads, test).select(
         "hadm_id", _head_index().alias("head"), "y", "prob", "threshold", F.col("pred").cast("int"))
@@ -126,7 +126,7 @@ def blended_triage_model(spark: SparkSession, data_dir: str, strategy: str = "hy
 
     with ThreadPoolExecutor(max_workers=len(HEADS)) as pool:  # heads are resampled side by side
         sets = list(pool.map(training_set, HEADS))
-    root = output_path(spark, "blended_triage_model", out_dir)
+    root = output_path(spark, "blended_triage_model", out_dir, data_dir)
     labels, keys = {h: h for h in HEADS}, ["hadm_id", "head"]
     scored = {}
     for family, params in (("leafwise", LEAFWISE), ("depthwise", DEPTHWISE)):
@@ -152,7 +152,7 @@ def save_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     scores the held-out admissions with both: one row per head with the largest difference."""
     train, test, feats = _triage_parts(spark, data_dir)
     heads = _fit_calibrated(train, feats, presets.F1_GRID)
-    path = f"{output_path(spark, 'save_heads', out_dir)}/heads"
+    path = f"{output_path(spark, 'save_heads', out_dir, data_dir)}/heads"
     models.save_heads(spark, heads, path)
     loaded = models.load_heads(spark, path)
     a = _scored_output(heads, test).select("hadm_id", "head", F.col("prob").alias("p1"), "threshold")
@@ -208,7 +208,7 @@ def diagnostic_frame(spark: SparkSession, data_dir: str, path: str) -> tuple[Dat
 def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir: str | None = None, params: BoostParams = WIDE_PARAMS) -> DataFrame:
     """Five stratified folds; per fold, category codes, median fills and cost-weighted heads fitted on the
     other folds, thresholds tuned on a holdout of those folds (0.05 to 0.95 by 0.01), predictions for the fold."""
-    root = output_path(spark, "diagnostic_model_cv", out_dir)
+    root = output_path(spark, "diagnostic_model_cv", out_dir, data_dir)
     frame, numeric = diagnostic_frame(spark, data_dir, f"{root}/master")
     feats = [f"{c}_code" for c in CODED] + numeric
     folded = splits.stratified_folds(frame.withColumn("_s", prepare.dominant_label(HEADS)), "hadm_id", F.col("_s"),
@@ -271,7 +271,7 @@ def horizon_model(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Heads with both classes in validation (and training) get a cost-weighted model, an isotonic
     calibrator and a best-F1 threshold; every head gets a status row. Category codes and median fills
     come from the fitted patients; a head whose fit fails leaves the others as they are."""
-    root = output_path(spark, "horizon_model", out_dir)
+    root = output_path(spark, "horizon_model", out_dir, data_dir)
     frame, numeric, heads = horizon_frame(spark, data_dir, f"{root}/panel")
     feats = [f"{c}_code" for c in CODED] + numeric
     flag48 = F.greatest(*[F.col(f"{e}_48h") for e in presets.EVENTS]) == 1
@@ -331,7 +331,7 @@ def feature_attribution(spark: SparkSession, data_dir: str, head: str = "t0", ou
     train, test, feats = _triage_parts(spark, data_dir)
     flagged = models.holdout_flag(train, "hadm_id")  # the rows and settings of the triage model's own fit
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, [head], PARAMS)
-    root = output_path(spark, "feature_attribution", out_dir)
+    root = output_path(spark, "feature_attribution", out_dir, data_dir)
     phi = write_and_read(models.explain_head(heads, head, test, ["hadm_id"]), f"{root}/values")
     ranking = phi.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
     ranked = ranking.withColumn("importance_rank", F.row_number().over(

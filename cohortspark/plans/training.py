@@ -87,7 +87,7 @@ def median_imputation_frame(spark: SparkSession, data_dir: str, cols: list[str]
 
 def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Z-scores of the 21 lab means with population std; the fitted state is written beside."""
-    root = output_path(spark, "standardize_features", out_dir)
+    root = output_path(spark, "standardize_features", out_dir, data_dir)
     summary = write_and_read(lab_summary_frame(spark, data_dir).select(*KEYS, *LAB_MEANS), f"{root}/summary")
     state = write_and_read(prepare.fit_standardizer(summary, LAB_MEANS), f"{root}/state")
     return prepare.apply_standardizer(summary, state, KEYS)
@@ -134,7 +134,7 @@ def write_training_shards(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Consecutive fixed-size shards per split by hadm_id order, written partitioned by split and shard."""
     rows = stratified_split_frame(spark, data_dir).select("hadm_id", "split")
     sharded = assign_shards(rows, "split", "hadm_id", shard_size)
-    path = output_path(spark, "write_training_shards", out_dir)
+    path = output_path(spark, "write_training_shards", out_dir, data_dir)
     write_table(sharded, path, partition_by=["split", "shard"])
     back = spark.read.parquet(path)
     return back.select("hadm_id", "split", F.col("shard").cast("int"), F.col("position").cast("long"))
@@ -157,7 +157,7 @@ def manifest_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The manifest of the 8-target training set, written as JSON beside the shards."""
     manifest = manifest_frame(spark, data_dir)
-    path = output_path(spark, "dataset_manifest", out_dir)
+    path = output_path(spark, "dataset_manifest", out_dir, data_dir)
     write_table(manifest.coalesce(1), path, fmt="json")
     return spark.read.schema(manifest.schema).json(path)
 
@@ -165,7 +165,7 @@ def dataset_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 # ---- training-set exports ------------------------------------------------------------------------
 
 def _export(spark: SparkSession, table: DataFrame, feature_cols: list[str], target_cols: list[str],
-            categories: list[str], job: str, out_dir: str | None, stratum_cols: list[str]) -> DataFrame:
+            categories: list[str], root: str, stratum_cols: list[str]) -> DataFrame:
     """Encode categories, standardize the features, split 80/20 inside the dominant target and
     write features and targets as arrays in shards partitioned by split and shard."""
     encoded = prepare.one_hot(table, categories, ["hadm_id", *feature_cols, *target_cols])
@@ -181,7 +181,6 @@ def _export(spark: SparkSession, table: DataFrame, feature_cols: list[str], targ
         prepare.dominant_label(stratum_cols).alias("_stratum"))
     split = splits.stratified_split(assembled, "hadm_id", F.col("_stratum"), 0.2, SEED).drop("_stratum")
     sharded = assign_shards(split, "split", "hadm_id", presets.SHARD_SIZE)
-    root = output_path(spark, job, out_dir)
     write_table(sharded, f"{root}/shards", partition_by=["split", "shard"])
     names = spark.createDataFrame([(i, n) for i, n in enumerate(all_features)], "position int, name string")
     write_table(names.join(state.drop("position").withColumnRenamed("column", "name"), "name", "left")
@@ -196,7 +195,7 @@ def training_set_triage_export(spark: SparkSession, data_dir: str, out_dir: str
                           *prepare.collapse_labels(presets.EXPORT_GROUPS))
     table = features.fill_constants(table, presets.CATEGORY_COLUMNS, "UNKNOWN")
     return _export(spark, table, presets.EXPORT_FEATURES, EXPORT_NAMES,
-                   presets.CATEGORY_COLUMNS, "training_set_triage_export", out_dir, EXPORT_NAMES)
+                   presets.CATEGORY_COLUMNS, output_path(spark, "training_set_triage_export", out_dir, data_dir), EXPORT_NAMES)
 
 
 def _bucket_flags(df: DataFrame) -> list:
@@ -206,19 +205,19 @@ def _bucket_flags(df: DataFrame) -> list:
 def training_set_diagnostic_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """19-target export from the lab- and vital-enriched panel; targets are the buckets in name order."""
     panel = write_and_read(enriched_panel_frame(spark, data_dir, with_counts=True),
-                           output_path(spark, "training_set_diagnostic_export", out_dir) + "/panel")
+                           output_path(spark, "training_set_diagnostic_export", out_dir, data_dir) + "/panel")
     means = mean_columns(presets.LABS + presets.VITALS)
     targets = sorted(presets.BUCKETS)
     table = panel.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES, *means, *_bucket_flags(panel))
     table = features.fill_constants(table, presets.CATEGORY_COLUMNS, "UNKNOWN")
     return _export(spark, table, [*presets.EXPORT_FEATURES, *means], targets, presets.CATEGORY_COLUMNS,
-                   "training_set_diagnostic_export", out_dir, targets)
+                   output_path(spark, "training_set_diagnostic_export", out_dir, data_dir), targets)
 
 
 def training_set_progression_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """20-target export: in-hospital mortality followed by the 19 buckets in name order."""
     panel = write_and_read(enriched_panel_frame(spark, data_dir, with_counts=True),
-                           output_path(spark, "training_set_progression_export", out_dir) + "/panel")
+                           output_path(spark, "training_set_progression_export", out_dir, data_dir) + "/panel")
     means = mean_columns(presets.LABS + presets.VITALS)
     targets = ["hospital_expire_flag", *sorted(presets.BUCKETS)]
     table = panel.select("hadm_id", *presets.CATEGORY_COLUMNS, *presets.EXPORT_FEATURES, *means,
@@ -226,5 +225,5 @@ def training_set_progression_export(spark: SparkSession, data_dir: str, out_dir:
                          *_bucket_flags(panel))
     table = features.fill_constants(table, presets.CATEGORY_COLUMNS, "UNKNOWN")
     return _export(spark, table, [*presets.EXPORT_FEATURES, *means], targets, presets.CATEGORY_COLUMNS,
-                   "training_set_progression_export", out_dir, targets)
+                   output_path(spark, "training_set_progression_export", out_dir, data_dir), targets)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -53,11 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where a job writes its tables: out_dir if given, else a folder under the checkpoint folder."""
+def output_path(spark: SparkSession, job: str, out_dir: str | None = None, data_dir: str | None = None) -> str:
+    """Where a job writes its tables: out_dir if given, else a folder under the checkpoint folder, one for each folder of input tables."""
     if out_dir:
         return out_dir
     root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
     if root.startswith("file:"):
         root = root[len("file:"):]
-    return os.path.join(root, "cohortspark", job)
+    if data_dir is None:
+        return os.path.join(root, "cohortspark", job)
+    source = data_dir.rstrip("/")
+    return os.path.join(root, "cohortspark", job, f"{os.path.basename(source)}-{hashlib.md5(source.encode()).hexdigest()[:8]}")

@@ -68,7 +68,7 @@ def read_spells(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def instability_spells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every stay's spells of abnormal vital signs, from the charted readings as a stream."""
-    root = os.path.join(output_path(spark, "instability_spells", out_dir), uuid.uuid4().hex)
+    root = os.path.join(output_path(spark, "instability_spells", out_dir, data_dir), uuid.uuid4().hex)
     source = table_path(data_dir, "chart_events") + "*"  # a pattern may match a single file, which a plain path may not name
     query = start_spell_tracking(spark, source, read_table(spark, data_dir, "chart_items"), f"{root}/pieces", f"{root}/checkpoint")
     query.awaitTermination()

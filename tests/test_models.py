@@ -67,10 +67,9 @@ def test_diagnostic_folds_learn(spark):
     assert out.threshold.between(0.05, 0.95).all()
 
 
-def test_horizon_model(spark, data_dir):
-    out = modeling.horizon_model(spark, data_dir).toPandas()
-    status = spark.read.parquet(
-        spark.conf.get("spark.checkpoint.dir").replace("file:", "") + "/cohortspark/horizon_model/status").toPandas()
+def test_horizon_model(spark, data_dir, out_dir):
+    out = modeling.horizon_model(spark, data_dir, out_dir).toPandas()
+    status = spark.read.parquet(f"{out_dir}/status").toPandas()
     assert len(out) > 0, status.to_string()
     assert not out.duplicated(["hadm_id", "event", "horizon"]).any()
     assert out.prob.between(0, 1).all()

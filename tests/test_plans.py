@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from cohortspark.plans import cohort, evaluation, panel, training
@@ -100,3 +101,26 @@ AdaptiveSparkPlan isFinalPlan=false
             +- FileScan parquet [id#0L]
 """
     assert single_partition_feeds(text) == ["FileScan parquet [id#0L]"]
+
+
+def test_results_of_two_data_folders_stay_apart(spark):
+    first = cohort.episode_spine(spark, scale_dir("sf0.001"))
+    n = first.count()
+    second = cohort.episode_spine(spark, scale_dir("odd"))
+    assert 0 < n < second.count() and first.count() == n
+    assert cohort.episode_spine(spark, scale_dir("sf0.001")).count() == n  # replaces the earlier output
+
+
+@pytest.mark.parametrize(("job", "targets"), [(training.training_set_triage_export, 8), (training.training_set_diagnostic_export, 19),
+                                              (training.training_set_progression_export, 20)])
+def test_exports_hold_scaled_features_and_the_splits(spark, job, targets, out_dir):
+    rows = job(spark, scale_dir("sf0.01"), out_dir).toPandas()
+    names = [r["name"] for r in spark.read.json(f"{out_dir}/features").orderBy("position").collect()]
+    assert rows.hadm_id.is_unique and len(rows) == cohort.spine_frame(spark, scale_dir("sf0.01")).count()
+    features = np.array(rows.features.tolist())
+    assert features.shape[1] == len(names) == len(set(names)) and set(map(len, rows.targets)) == {targets}
+    age = features[:, names.index("anchor_age")]
+    assert abs(age.mean()) < 0.05 and abs(age.std() - 1) < 0.05  # missing ages count as the mean
+    assert set(np.concatenate(rows.targets.tolist())) <= {0, 1}
+    assert abs((rows.split == "test").mean() - 0.2) < 0.05
+    assert (rows.groupby("split").position.max() + 1 == rows.groupby("split").size()).all()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cohortspark.operators import resample
 from cohortspark.plans import resampling

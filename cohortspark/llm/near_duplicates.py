@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SPACE = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 PART, WHOLE, SIZE, SAME, NEAR = range(5)
 
-#: Size (2 to this) of the filter that tells which texts are compared.
-FILTER_BITS = 25
+#: Size of the table that counts shingles (2 to this), and of the filter that tells which texts are compared.
+SLOT_BITS, FILTER_BITS = 20, 25
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -57,35 +58,61 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
+    """How many documents have each shingle, at least: shingles are counted in a table of fixed size, several to a place."""
+    pieces, size = 64, 1 << SLOT_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.uint32)
+        for batch in batches:
+            total += np.bincount(slots(np.concatenate([*shingle_sets(batch.column(0), width), np.zeros(0, np.uint64)])), minlength=size).astype(np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array([c.tobytes() for c in np.split(total, pieces)], pa.binary())],
+                                         names=["piece", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c, np.uint32).astype(np.uint64) for c in table.column("counts").to_pylist())
+        return pa.table({"piece": table.column("piece")[:1], "counts": [np.minimum(total, (1 << 32) - 1).astype(np.uint32).tobytes()]})
+
+    counted = texts_of(docs).select("text").mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary")
+    found = sorted(counted.collect(), key=lambda r: r.piece)
+    return np.concatenate([np.frombuffer(r.counts, np.uint32) for r in found] or [np.zeros(size, np.uint32)])
+
+
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 class Parts:
     """Splits shingle sets so that two sets with a Jaccard similarity of `percent` or more have a part in common.
 
     Similar sets of at most u shingles differ in at most k = 2u (100 - percent) / (100 + percent). Dealt by hash into
-    more than k parts, at least one part is the same in both. Sizes are in classes with a k each; a set is also
-    split for the next classes where similar larger sets can be. A set with no more than k parts that aren't empty could
-    agree on empty ones only, so such sets get one more part in common.
+    k + 1 + r parts, at least r + 1 parts are the same in both. So each set can do without the r parts that others share most
+    easily: those whose rarest shingle is the most common. The best of the same parts then stays in both sets. Sizes are in classes
+    with a k each; a set is also split for the next classes where similar larger sets can be. Empty parts count as the most common
+    ones; sets that keep one get a part in common instead.
     """
 
-    def __init__(self, percent: int):
-        self.percent = percent
+    def __init__(self, percent: int, counts: np.ndarray):
+        self.percent, self.counts = percent, counts
         self.classes, low = [], 0  # (smallest size, parts, k)
         while low < 1 << 40:
             high = max(low + 1, low * 27 // 20)
             k = 2 * high * (100 - percent) // (100 + percent)
-            self.classes.append((low + 1, k + 1 + k // 8 + (k > 0), k))
+            self.classes.append((low + 1, k + 1 + k // 4 + (k > 0), k))
             low = high
         self.lows = [c[0] for c in self.classes]
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        """Hashes of the set's parts, each with its class."""
+        """Hashes of the parts that the set keeps, each with its class."""
         n, found = len(shingles), []
-        values, high = mixed(shingles + np.uint64(1)), shingles >> np.uint64(32)
+        values, high, common = mixed(shingles + np.uint64(1)), shingles >> np.uint64(32), self.counts[slots(shingles)]
         c = int(np.searchsorted(self.lows, n, "right")) - 1
         while c < len(self.lows) and (self.lows[c] <= n or self.lows[c] * self.percent <= 100 * n):
             _, parts, k = self.classes[c]
             part = high * np.uint64(parts) >> np.uint64(32)  # ascending, as the shingles are
             starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            found.append(mixed(np.add.reduceat(values, starts) + mixed(part[starts] + np.uint64(c << 40))))
+            keys = mixed(np.add.reduceat(values, starts) + mixed(part[starts] + np.uint64(c << 40)))
+            found.append(keys[np.lexsort((keys, np.minimum.reduceat(common, starts)))[:k + 1]])
             if len(starts) <= k:
                 found.append(mixed(np.array([c + (1 << 50)], np.uint64)))
             c += 1
@@ -109,7 +136,7 @@ def unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return a[new], b[new]
 
 
-def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def shared_parts(docs: DataFrame, width: int, percent: int, counts: Broadcast) -> DataFrame:
     """kind, a, b: each document's number of shingles (SIZE), its link to an equal set (SAME) or to one with an equal part (NEAR).
 
     Links lead to the smallest id that shares the set or part. They are drawn within each batch first, which then
@@ -118,7 +145,7 @@ def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
     buckets = bucket_count(docs)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
+        parts = Parts(percent, counts.value)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -237,11 +264,11 @@ def search_blocks(rows: DataFrame, width: int, percent: int) -> DataFrame:
     return rows.groupBy("candidates", "block").applyInArrow(search, "a long, b long")
 
 
-def part_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def part_keys(texts: DataFrame, width: int, percent: int, counts: Broadcast) -> DataFrame:
     """doc_id and the hash of each part of its set (part), for rows (doc_id, text)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = Parts(percent)
+        parts = Parts(percent, counts.value)
         for batch in batches:
             found = [parts.of(s).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in shingle_sets(batch.column(1), width)]
             if found:
@@ -291,7 +318,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
     a time. So nothing is missed, no task holds more than two blocks, and near copies, however many, meet in their own
     block only.
     """
-    found = stored(shared_parts(docs, width, percent), "shared")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
+    found = stored(shared_parts(docs, width, percent, counts), "shared")
     sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     same = found.filter(F.col("kind") == SAME).select("a", "b")
     near = found.filter(F.col("kind") == NEAR).select("a", "b")
@@ -316,7 +344,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, block_sh
         joined = components(links)
         pieces = stored(large.join(joined, F.col("doc_id") == F.col("node"), "left")
                         .select("candidates", "doc_id", "n_shingles", own.alias("block"), F.coalesce("component", "doc_id").alias("piece")), "pieces")
-        parts = stored(part_keys(pieces.select("doc_id").join(texts, "doc_id"), width, percent), "parts")
+        parts = stored(part_keys(pieces.select("doc_id").join(texts, "doc_id"), width, percent, counts), "parts")
         again = block_pairs(pieces, parts, block_shingles)
         links = links.union(search_blocks(again.join(texts, "doc_id"), width, percent))
 

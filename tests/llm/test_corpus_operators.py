@@ -81,6 +81,19 @@ def test_near_copies_meet_through_copies_in_other_partitions(spark):
     assert found == {1: (1,), 10: (1,), 2: (2,), 11: (2,)}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_similar_sets_keep_a_part_in_common(percent):
+    rng = np.random.default_rng(percent)
+    parts = near_duplicates.Parts(percent, rng.integers(0, 9, 1 << near_duplicates.SLOT_BITS).astype(np.uint32))
+    for _ in range(2000):
+        shared = rng.integers(0, 1 << 63, rng.integers(1, 300)).astype(np.uint64)
+        rest = len(shared) * (100 - percent) // percent  # at most so many more in both sets together
+        own = rng.integers(0, 1 << 63, rest).astype(np.uint64)
+        cut = rng.integers(0, rest + 1)
+        sets = [np.unique(np.concatenate([shared, own[:cut]])), np.unique(np.concatenate([shared, own[cut:]]))]
+        assert len(np.intersect1d(*map(parts.of, sets)))
+
+
 def test_no_task_compares_a_large_group_of_unlike_documents(spark, monkeypatch):
     compared, search = [], near_duplicates.search_blocks
     monkeypatch.setattr(near_duplicates, "search_blocks", lambda rows, *how: compared.append(rows) or search(rows, *how))

@@ -190,16 +190,21 @@ def merge_lab_summaries(spark: SparkSession, table_path: str, batch: int, new_ev
 
     The table keeps one whole state (n, mean, M2, min, max) per batch, in folders states/batch=0, batch=1 and
     so on; the last is current. Batch n is merged with the last state before it, so running it again after a
-    failure replaces its own state and counts nothing twice. The results of each batch are kept beside, and a result
-    delivered again in a later batch is known by its id there and left out. The first batch needs no stored table.
-    Returns n, min, max, mean and sample std per admission and lab.
+    failure replaces its own state and counts nothing twice. The results of each batch are kept beside by month of
+    charttime. One delivered again has the charttime it had, so a batch is compared with the ids of its own months only.
+    The first batch needs no stored table. Returns n, min, max, mean and sample std per admission and lab.
     """
     keys = [*KEYS, "label"]
-    values = signals.labeled_lab_values(new_events, lab_items, presets.LABS).select("labevent_id", *keys, "valuenum")
+    month = F.coalesce(F.year("charttime") * 12 + F.month("charttime"), F.lit(0)).alias("month")
+    values = signals.labeled_lab_values(new_events, lab_items, presets.LABS).select("labevent_id", *keys, "valuenum", month)
+    write_table(values, f"{table_path}/results/batch={batch}", partition_by=["month"])
+    results = spark.read.schema(values.withColumn("batch", F.lit(batch)).schema).parquet(f"{table_path}/results")
+    new = results.filter(F.col("batch") == batch)
     if batch:
-        counted = spark.read.parquet(f"{table_path}/results").filter(F.col("batch") < batch).select("labevent_id")
-        values = values.join(counted, "labevent_id", "left_anti")
-    state = signals.moment_state(write_and_read(values, f"{table_path}/results/batch={batch}"), keys)
+        months = [row.month for row in new.select("month").distinct().collect()]
+        counted = results.filter((F.col("batch") < batch) & F.col("month").isin(months))
+        new = new.join(counted.select("labevent_id"), "labevent_id", "left_anti")
+    state = signals.moment_state(new, keys)
     if batch:
         stored = spark.read.parquet(f"{table_path}/states").filter(F.col("batch") < batch)
         last = stored.agg(F.max("batch")).first()[0]

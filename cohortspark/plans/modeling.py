@@ -33,7 +33,7 @@ DEPTHWISE = BoostParams(trees=300, rate=0.05, depth=6, subsample=0.8, columns=0.
 NUMERIC_SPINE = ["anchor_age", "n_drugs", "n_routes", *presets.DRUG_CLASSES]
 
 
-def _head_index(head: str = "head"):
+def head_index(head: str = "head"):
     return F.regexp_extract(F.col(head), r"(\d+)$", 1).cast("int")
 
 
@@ -60,12 +60,12 @@ def triage_frame(spark: SparkSession, data_dir: str, coded: str = "stay_diagnose
     return frame, ["admit_hours", *NUMERIC_SPINE]
 
 
-def _fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weighted: bool = False,
-                    params: BoostParams = PARAMS) -> models.HeadSet:
-    """Fit on 80% of the training rows; calibrate and tune thresholds on the other 20%."""
-    flagged = models.holdout_flag(train, "hadm_id")
+def fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weighted: bool = False,
+                   params: BoostParams = PARAMS, keys: tuple[str, ...] = ("hadm_id",)) -> models.HeadSet:
+    """Fit on 80% of the training rows, all rows with the same first key on one side; calibrate and tune thresholds on the other 20%."""
+    flagged = models.holdout_flag(train, keys[0])
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, HEADS, params, weighted)
-    hold = models.score_heads(heads, flagged.filter(F.col("_holdout")), ["hadm_id"], {h: h for h in HEADS})
+    hold = models.score_heads(heads, flagged.filter(F.col("_holdout")), list(keys), {h: h for h in HEADS})
     models.calibrate(heads, hold)
     models.tune_thresholds(heads, models.apply_calibration(heads, hold), grid)
     return heads
@@ -80,8 +80,9 @@ def _triage_parts(spark: SparkSession, data_dir: str):
     return coding(train), coding(split.filter(F.col("split") == "test")), [f"{c}_code" for c in presets.ORDINAL_COLUMNS] + numeric
 
 
-def _scored_output(heads: models.HeadSet, test: DataFrame) -> DataFrame:
-    scores = models.apply_calibration(heads, models.score_heads(heads, test, ["hadm_id"], {h: h for h in HEADS}))
+def scored_output(heads: models.HeadSet, test: DataFrame, keys: tuple[str, ...] = ("hadm_id",)) -> DataFrame:
+    """keys, head, y, calibrated prob, threshold and pred of every row and head."""
+    scores = models.apply_calibration(heads, models.score_heads(heads, test, list(keys), {h: h for h in HEADS}))
     return models.predict(heads, scores)
 
 
@@ -89,11 +90,11 @@ def triage_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Per held-out admission and group: calibrated probability, tuned threshold and prediction.
     Saves the heads and writes per-head test metrics."""
     train, test, feats = _triage_parts(spark, data_dir)
-    heads = _fit_calibrated(train, feats, presets.F1_GRID)
+    heads = fit_calibrated(train, feats, presets.F1_GRID)
     root = output_path(spark, "triage_model", out_dir, data_dir)
     models.save_heads(spark, heads, f"{root}/heads")
-    out = _scored_output(heads, test).select(
-        "hadm_id", _head_index().alias("head"), "y", "prob", "threshold", F.col("pred").cast("int"))
+    out = scored_output(heads, test).select(
+        "hadm_id", head_index().alias("head"), "y", "prob", "threshold", F.col("pred").cast("int"))
     write_table(out, f"{root}/predictions")
     result = spark.read.parquet(f"{root}/predictions")
     report = metrics.binary_report(result.withColumn("model", F.lit("triage")), 0.5, ["model", "head"])
@@ -143,7 +144,7 @@ def blended_triage_model(spark: SparkSession, data_dir: str, strategy: str = "hy
     tuned = models.HeadSet(feats, {})
     models.tune_thresholds(tuned, blended[0], presets.F1_GRID)
     return write_and_read(models.predict(tuned, blended[1]).select(
-        "hadm_id", _head_index().alias("head"), "y", "leafwise_prob", "depthwise_prob", "prob", "leafwise_trees", "depthwise_trees", "threshold", "pred"),
+        "hadm_id", head_index().alias("head"), "y", "leafwise_prob", "depthwise_prob", "prob", "leafwise_trees", "depthwise_trees", "threshold", "pred"),
         f"{root}/predictions")
 
 
@@ -151,12 +152,12 @@ def save_heads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Fits the triage heads, saves model, calibrator and threshold per head, loads them back and
     scores the held-out admissions with both: one row per head with the largest difference."""
     train, test, feats = _triage_parts(spark, data_dir)
-    heads = _fit_calibrated(train, feats, presets.F1_GRID)
+    heads = fit_calibrated(train, feats, presets.F1_GRID)
     path = f"{output_path(spark, 'save_heads', out_dir, data_dir)}/heads"
     models.save_heads(spark, heads, path)
     loaded = models.load_heads(spark, path)
-    a = _scored_output(heads, test).select("hadm_id", "head", F.col("prob").alias("p1"), "threshold")
-    b = _scored_output(loaded, test).select("hadm_id", "head", F.col("prob").alias("p2"),
+    a = scored_output(heads, test).select("hadm_id", "head", F.col("prob").alias("p1"), "threshold")
+    b = scored_output(loaded, test).select("hadm_id", "head", F.col("prob").alias("p2"),
                                             F.col("threshold").alias("t2"))
     both = a.join(b, ["hadm_id", "head"], "inner")
     return both.groupBy("head").agg(F.count(F.lit(1)).alias("n"), F.first("threshold").alias("threshold"),
@@ -185,7 +186,7 @@ def cross_calibration(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     for p in parts[1:]:
         allp = allp.unionByName(p)
     out = allp.groupBy("hadm_id", "head").agg(F.first("y").alias("y"), F.avg("prob").alias("prob"))
-    return out.select("hadm_id", _head_index().alias("head"), F.col("y").cast("int"), "prob")
+    return out.select("hadm_id", head_index().alias("head"), F.col("y").cast("int"), "prob")
 
 
 # ---- diagnostic model, five folds ----------------------------------------------------------------
@@ -229,7 +230,7 @@ def diagnostic_model_cv(spark: SparkSession, data_dir: str, k: int = 5, out_dir:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    result = out.select(F.col("fold").cast("int"), "hadm_id", _head_index().alias("head"), "y", "prob", "threshold",
+    result = out.select(F.col("fold").cast("int"), "hadm_id", head_index().alias("head"), "y", "prob", "threshold",
                         F.col("pred").cast("int"))
     write_table(result, f"{root}/predictions")
     result = spark.read.parquet(f"{root}/predictions")

@@ -227,3 +227,47 @@ def training_set_progression_export(spark: SparkSession, data_dir: str, out_dir:
     return _export(spark, table, [*presets.EXPORT_FEATURES, *means], targets, presets.CATEGORY_COLUMNS,
                    output_path(spark, "training_set_progression_export", out_dir, data_dir), targets)
 
+
+# ---- the horizon models' training set --------------------------------------------------------------
+
+def horizon_inputs(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Every admission's panel (stored under `path` first), horizon base features and kinetics without the columns that reveal an outcome."""
+    panel = write_and_read(enriched_panel_frame(spark, data_dir), path)
+    base = features.horizon_base_features(panel)
+    kinetics = panel_ops.kinetics(panel, presets.KINETIC_SIGNALS, presets.BURDEN_RULES).drop("admittime")
+    known = features.drop_leakage(panel, ["admittime", "dischtime", "drg_codes", "drg_severity_raw", "drg_mortality_raw", "hospital_expire_flag", "label",
+                                          *presets.BUCKETS])
+    return features.drop_leakage(known.join(base, "hadm_id").join(kinetics, KEYS), prefixes=["last_"], suffixes=["_abnormal"],
+                                 substrings=["time_above", "time_below"], protected=KEYS)
+
+
+def horizon_training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per admission: named features, outcome labels with censoring, and the patient's split.
+
+    Categories become their places among the column's sorted values (age groups by age), null the place after the last. Other nulls
+    become the column's median, or stay if it has no value. Fails if an admission has no start. Writes the rows, the features' names,
+    and their fill values with missing shares.
+    """
+    root = output_path(spark, "horizon_training_set", out_dir, data_dir)
+    panel_ops.validate_panel(spine_frame(spark, data_dir), strict=True)
+    table = horizon_inputs(spark, data_dir, f"{root}/panel")
+    by_age = F.array_position(F.array(*[F.lit(name) for _, _, name in presets.AGE_BANDS]), F.col("Age_Group"))
+    table = table.withColumn("Age_Group", by_age.cast("string")).checkpoint(eager=True)
+    names = sorted(set(table.columns) - set(KEYS))
+    texts = [f.name for f in table.schema.fields if f.dataType.simpleString() == "string"]
+    numbers = [c for c in names if c not in texts]
+
+    codes = prepare.fit_codes(table, texts)
+    missing = table.agg(*[F.avg(F.col(c).isNull().cast("double")).alias(c) for c in texts]).unpivot([], texts, "column", "missing_pct")
+    coded_fills = missing.join(codes.groupBy("column").agg(F.max("size").cast("double").alias("fill_value")), "column", "left")
+    fills = write_and_read(prepare.imputation_report(table, numbers).select("column", "fill_value", "missing_pct")
+                           .unionByName(coded_fills.fillna(0.0, ["fill_value"])), f"{root}/fills")
+    write_table(spark.createDataFrame(list(enumerate(names)), "position int, name string"), f"{root}/features")
+
+    filled = prepare.impute(table, fills.filter(F.col("column").isin(numbers)).withColumnRenamed("fill_value", "median"), None)
+    coded = prepare.attach_codes(filled, codes, texts, {"code": None})
+    values = [F.struct(F.lit(c).alias("name"), F.col(f"{c}_code" if c in texts else c).cast("double").alias("value")) for c in names]
+    outcome = F.struct("event", "horizon", "y", "censored")
+    labels = panel_ops.horizon_labels(labels_panel_frame(spark, data_dir)).groupBy(*KEYS).agg(F.sort_array(F.collect_list(outcome)).alias("labels"))
+    rows = coded.select(*KEYS, F.array(*values).alias("features")).join(labels, KEYS).join(patient_split_frame(spark, data_dir).select(*KEYS, "split"), KEYS)
+    return write_and_read(rows, f"{root}/rows")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -56,6 +58,25 @@ def test_neighbours_with_many_copies_match_brute_force(spark):
         assert part.nid.tolist() == want.tolist(), q
 
 
+def _made_up_labs(spark, n):
+    """Made-up rows with 21 features of very different widths, as unscaled lab means have."""
+    feats = np.random.default_rng(5).lognormal(size=(n, 21)) * np.logspace(0, 3, 21)
+    return feats, spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(feats)], "id long, f array<double>").repartition(8)
+
+
+def test_neighbours_of_many_features_take_seconds(spark):
+    feats, df = _made_up_labs(spark, 6000)
+    began = time.monotonic()
+    got = resample.nearest_neighbours(df, df, 5, 21).toPandas().sort_values(["qid", "rank"])
+    assert time.monotonic() - began < 60
+    assert len(got) == 5 * len(feats)
+    nearest = got.nid.to_numpy().reshape(-1, 5)
+    for q in range(0, len(feats), 97):
+        d = np.sqrt(((feats - feats[q]) ** 2).sum(-1))
+        d[q] = np.inf
+        assert nearest[q].tolist() == np.argsort(d)[:5].tolist(), q
+
+
 def test_smote_rows_lie_between_parent_and_a_near_neighbour(spark):
     data_dir = scale_dir("sf0.01")
     rows = resampling.labeled_rows(spark, data_dir).toPandas()

@@ -77,6 +77,16 @@ def test_neighbours_of_many_features_take_seconds(spark):
         assert nearest[q].tolist() == np.argsort(d)[:5].tolist(), q
 
 
+def test_smote_of_many_rows_takes_seconds(spark, monkeypatch):
+    monkeypatch.setattr(resample, "VISITORS", 1000)  # so a box's visitors are dealt over several tasks
+    feats, df = _made_up_labs(spark, 6000)
+    began = time.monotonic()
+    synth = resample.smote(df, 7000, 21).toPandas()
+    assert time.monotonic() - began < 60
+    assert sorted(synth.synthetic_id) == list(range(7000))
+    assert synth.parent_id.value_counts().isin([1, 2]).all() and synth.parent_id.nunique() == len(feats)
+
+
 def test_smote_rows_lie_between_parent_and_a_near_neighbour(spark):
     data_dir = scale_dir("sf0.01")
     rows = resampling.labeled_rows(spark, data_dir).toPandas()

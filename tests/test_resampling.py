@@ -87,6 +87,15 @@ def test_smote_of_many_rows_takes_seconds(spark, monkeypatch):
     assert synth.parent_id.value_counts().isin([1, 2]).all() and synth.parent_id.nunique() == len(feats)
 
 
+def test_a_head_of_many_rows_is_filled_up_in_seconds(spark):
+    _, df = _made_up_labs(spark, 9000)
+    rows = df.selectExpr("id", "f", "int(id % 3 = 0) AS label")
+    began = time.monotonic()
+    label, parts = resampling.synthetic_rows(rows, resampling.HEAD_RATIOS["t7"], 21, "hybrid")
+    assert label == 1 and [p.count() for p in parts] == [900, 900]
+    assert time.monotonic() - began < 90
+
+
 def test_smote_rows_lie_between_parent_and_a_near_neighbour(spark):
     data_dir = scale_dir("sf0.01")
     rows = resampling.labeled_rows(spark, data_dir).toPandas()

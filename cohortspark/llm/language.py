@@ -20,6 +20,8 @@ BUCKETS = 1 << 18
 MAX_TRAINING_ROWS = 2000
 LANDMARKS = 256
 RIDGE = 1e-3
+#: Bytes of each row's presence bits that fit() unpacks at a time.
+SLICE = 128
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 
@@ -100,18 +102,30 @@ def fit(docs: DataFrame, max_rows: int = MAX_TRAINING_ROWS, landmarks: int = LAN
     marks = [i for _, _, i in sorted(order)[:landmarks]]
 
     bits = np.stack([np.frombuffer(r.bits, np.uint8) for r in rows])
-    known = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits[marks])))
-    spectrum = lambda some: np.unpackbits(bits[some], axis=1)[:, known].astype(np.float32)
-    unit = lambda x: x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
-    basis = unit(spectrum(marks))
-    kernel = np.concatenate([unit(spectrum(slice(i, i + 128))) @ basis.T for i in range(0, len(rows), 128)]).astype(float)
-    wanted = np.array([[r.lang == lang for lang in languages] for r in rows], float)
-    system = kernel.T @ kernel + ridge * len(rows) * kernel[marks]
+    labels = [r.lang for r in rows]
+    del rows
+    column, known = np.full(BUCKETS, -1, np.int32), 0
+    shared, sizes = np.zeros((len(bits), len(marks)), np.float32), np.zeros(len(bits))
+    for i in range(0, bits.shape[1], SLICE):  # a slice of the n-grams at a time, so that only bits are held of all
+        present = np.unpackbits(bits[:, i:i + SLICE], axis=1)
+        of_marks = np.flatnonzero(present[marks].any(0))
+        present = present[:, of_marks].astype(np.float32)
+        shared += present @ present[marks].T
+        sizes += present.sum(1)
+        column[i * 8 + of_marks] = known + np.arange(len(of_marks))
+        known += len(of_marks)
+    sizes = np.sqrt(np.maximum(sizes, 1))
+    kernel = shared / sizes[:, None] / sizes[marks]
+    wanted = np.array([[label == lang for lang in languages] for label in labels], float)
+    system = kernel.T @ kernel + ridge * len(labels) * kernel[marks]
     coefficients = np.linalg.lstsq(system, kernel.T @ wanted, rcond=None)[0]
 
-    column = np.full(BUCKETS, len(known), np.int32)
-    column[known] = np.arange(len(known))
-    weights = np.vstack([basis.T @ coefficients.astype(np.float32), np.zeros((1, len(languages)), np.float32)])
+    column[column < 0] = known
+    weights, scaled = np.zeros((known + 1, len(languages)), np.float32), (coefficients / sizes[marks][:, None]).astype(np.float32)
+    for i in range(0, bits.shape[1], SLICE):
+        present = np.unpackbits(bits[marks, i:i + SLICE], axis=1)
+        weights[column[i * 8:i * 8 + present.shape[1]]] = present.T.astype(np.float32) @ scaled
+    weights[-1] = 0
     return LanguageModel(languages, column, weights)
 
 

@@ -36,6 +36,24 @@ def test_ties_and_times_around_an_order(spark):
     assert found == {("x", "a", 2.0, 4.0)}
 
 
+def test_values_are_added_up_before_they_meet_each_time(spark):
+    # Made-up series with gaps and ties, and 30 times, some of them equal.
+    points = [(i % 2, "xyz"[i % 3], i, None if i % 11 == 0 else i * 7 % 50, float(i)) for i in range(200)]
+    times = [(k, f"t{n}", n * 13 % 40) for k in (0, 1) for n in range(30)]
+    found = values_around(spark.createDataFrame(points, "k long, label string, id long, time long, value double"),
+                          spark.createDataFrame(times, "k long, name string, at long"), ["k"])
+    expected = set()
+    for k, name, at in times:
+        for label in "xyz":
+            series = [(t, i, v) for key, x, i, t, v in points if (key, x) == (k, label) and t is not None]
+            before, after = [p for p in series if p[0] <= at], [p for p in series if p[0] > at]
+            if before and after:
+                expected.add((k, label, name, max(before)[2], min(after)[2]))
+    assert {tuple(r) for r in found.select("k", "label", "name", "before_value", "after_value").collect()} == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("posexplode") < plan.index("Aggregate")
+
+
 def test_subgroups_add_up(spark):
     found = evaluation.subgroup_performance(spark, scale_dir("odd")).groupBy("model", "head", "attribute").agg(F.sum("n").alias("n"))
     assert found.groupBy("model", "head").agg(F.count_distinct("n").alias("sizes"), F.count("n").alias("attributes")).filter("sizes > 1 OR attributes < 4").isEmpty()

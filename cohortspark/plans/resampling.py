@@ -91,10 +91,10 @@ def oversample_heads(spark: SparkSession, data_dir: str, strategy: str = "smote"
     0.8 for the last target); a target with under six positives is returned unchanged. Rows held
     out by the 80/20 split never appear."""
     check_strategy(strategy)
-    rows = labeled_rows(spark, data_dir)
-    split = splits.random_split(rows.select("id"), "id", 0.2, seed).filter(F.col("split") == "train")
-    # Every head reads the training rows many times: derive them once, into the checkpoint folder.
+    # The split and every head read the rows many times: derive them once, into the checkpoint folder.
     ensure_checkpoint_dir(spark)
+    rows = labeled_rows(spark, data_dir).checkpoint(eager=True)
+    split = splits.random_split(rows.select("id"), "id", 0.2, seed).filter(F.col("split") == "train")
     train = rows.join(split.select("id"), "id", "left_semi").checkpoint(eager=True)
 
     def one_head(head: str, ratio: float) -> list[DataFrame]:

@@ -13,7 +13,7 @@ from cohortspark.plans.cohort import (
     KEYS, bucket_counts_frame, enriched_panel_frame, lab_summary_frame, mean_columns, spine_frame)
 from cohortspark.operators import panel as panel_ops
 from cohortspark.plans.panel import labels_panel_frame
-from cohortspark.session import output_path
+from cohortspark.session import ensure_checkpoint_dir, output_path
 from cohortspark.sources.sinks import assign_shards, write_and_read, write_table
 
 SEED = 42
@@ -81,8 +81,9 @@ def imputation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_imputation_frame(spark: SparkSession, data_dir: str, cols: list[str] = LAB_MEANS) -> DataFrame:
     """The lab summary with each listed column's nulls filled by its exact median (0 if all null)."""
-    summary = lab_summary_frame(spark, data_dir)
-    return prepare.impute(summary.select(*KEYS, *cols), prepare.exact_medians(summary, cols), 0.0)
+    ensure_checkpoint_dir(spark)
+    summary = lab_summary_frame(spark, data_dir).select(*KEYS, *cols).checkpoint(eager=True)  # the medians need it before it is filled
+    return prepare.impute(summary, prepare.exact_medians(summary, cols), 0.0)
 
 
 def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

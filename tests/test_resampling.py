@@ -126,6 +126,11 @@ def test_smote_rows_lie_between_parent_and_a_near_neighbour(spark):
         assert ok, r.synthetic_id
 
 
+def test_lab_results_are_read_once(spark):
+    files = resampling.labeled_rows(spark, scale_dir("sf0.001")).inputFiles()
+    assert not [f for f in files if "lab_events" in f]
+
+
 def test_adasyn_total_and_seed(spark):
     data_dir = scale_dir("sf0.01")
     rows = resampling.labeled_rows(spark, data_dir).toPandas()

@@ -65,7 +65,7 @@ def fit_calibrated(train: DataFrame, feats: list[str], grid: list[float], weight
     """Fit on 80% of the training rows, all rows with the same first key on one side; calibrate and tune thresholds on the other 20%."""
     flagged = models.holdout_flag(train, keys[0])
     heads = models.fit_heads(flagged.filter(~F.col("_holdout")), feats, HEADS, params, weighted)
-    hold = models.score_heads(heads, flagged.filter(F.col("_holdout")), list(keys), {h: h for h in HEADS})
+    hold = models.score_heads(heads, flagged.filter(F.col("_holdout")), list(keys), {h: h for h in HEADS}).checkpoint(eager=True)
     models.calibrate(heads, hold)
     models.tune_thresholds(heads, models.apply_calibration(heads, hold), grid)
     return heads

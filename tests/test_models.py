@@ -67,6 +67,17 @@ def test_diagnostic_folds_learn(spark):
     assert out.threshold.between(0.05, 0.95).all()
 
 
+def test_hundreds_of_numbers_are_dealt_to_folds_as_one_column(spark, out_dir, monkeypatch):
+    names, widths, dealt = [f"n{i}" for i in range(150)], [], modeling.splits.stratified_folds
+    codes = [F.lit("a").alias(c) for c in modeling.CODED]
+    heads = [(F.col("id") % (i + 2) == 0).cast("int").alias(h) for i, h in enumerate(modeling.HEADS)]
+    made_up = spark.range(200).select(F.col("id").alias("hadm_id"), *codes, *heads, *[((F.col("id") * (i + 3)) % 17).cast("double").alias(c) for i, c in enumerate(names)])
+    monkeypatch.setattr(modeling, "diagnostic_frame", lambda *_: (made_up, names))
+    monkeypatch.setattr(modeling.splits, "stratified_folds", lambda df, *more: widths.append(len(df.columns)) or dealt(df, *more))
+    out = modeling.diagnostic_model_cv(spark, "made-up", k=2, out_dir=out_dir, params=BoostParams(trees=2))
+    assert out.count() == 200 * len(modeling.HEADS) and widths[0] < 30
+
+
 def test_horizon_model(spark, data_dir, out_dir):
     out = modeling.horizon_model(spark, data_dir, out_dir).toPandas()
     status = spark.read.parquet(f"{out_dir}/status").toPandas()

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortspark import presets
 from cohortspark.functions.columns import safe_name
-from cohortspark.operators import episodes, models, prepare, signals, splits
+from cohortspark.operators import codes, episodes, models, prepare, signals, splits
 from cohortspark.operators.signals import KEYS
 from cohortspark.plans import modeling
-from cohortspark.plans.cohort import bucket_counts_frame, lab_values, spine_frame, vital_values
+from cohortspark.plans.cohort import classified_frame, lab_values, spine_frame, vital_values
 from cohortspark.session import output_path
 from cohortspark.sources.sinks import write_and_read
 from cohortspark.sources.tables import read_table
@@ -24,10 +24,11 @@ FACTS = [*presets.ORDINAL_COLUMNS, "anchor_age"]
 def first_measured(spark: SparkSession, data_dir: str, starts: DataFrame, hours: int = HOURS) -> DataFrame:
     """One row per admission of `starts` (keys, admittime): the first value of each lab and vital sign in its first hours, null if none.
 
-    Of results at one time, the lab result with the smaller id and the smaller vital sign count as first.
+    Of results at one time, the lab result with the smaller id and the smaller vital sign count as first. Results delivered
+    again change no first value, so they aren't sorted out, which would shuffle the results of all hours.
     """
-    labs = lab_values(spark, data_dir).select(*KEYS, "label", "charttime", F.col("labevent_id").cast("double").alias("tie"), "valuenum")
-    vitals = vital_values(spark, data_dir).select(*KEYS, "label", "charttime", F.col("valuenum").alias("tie"), "valuenum")
+    labs = lab_values(spark, data_dir, repeats=True).select(*KEYS, "label", "charttime", F.col("labevent_id").cast("double").alias("tie"), "valuenum")
+    vitals = vital_values(spark, data_dir, repeats=True).select(*KEYS, "label", "charttime", F.col("valuenum").alias("tie"), "valuenum")
     early = signals.observation_window(labs.unionByName(vitals), starts, hours)
     first = early.groupBy(*KEYS, "label").agg(F.min_by("valuenum", F.struct("charttime", "tie")).alias("value"))
     wide = first.groupBy(*KEYS).pivot("label", SIGNALS).agg(F.first("value"))
@@ -54,9 +55,9 @@ def first_hours_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Per admission of held-out patients and diagnosis group: calibrated probability from the first 12 hours alone, threshold and
     prediction, and how many signals had been measured. Writes the first measured values and saves the heads."""
     root = output_path(spark, "first_hours_model", out_dir, data_dir)
-    counts = bucket_counts_frame(spark, data_dir, "stay_diagnoses")
-    targets = counts.select(*KEYS, *prepare.group_labels(counts, presets.MODEL_GROUPS, modeling.HEADS))
-    frame = first_hours_frame(spark, data_dir, f"{root}/first_measured").join(targets, KEYS)
+    known = first_hours_frame(spark, data_dir, f"{root}/first_measured")
+    counts = codes.attach_counts(known, codes.bucket_matrix(classified_frame(spark, data_dir, "stay_diagnoses")))
+    frame = counts.select(*known.columns, *prepare.group_labels(counts, presets.MODEL_GROUPS, modeling.HEADS)).checkpoint(eager=True)
     split = splits.entity_split(frame, "subject_id", F.greatest(*modeling.HEADS) == 1, 0.2, modeling.SEED).checkpoint(eager=True)
     train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
     coding = modeling.fit_coding(train, presets.ORDINAL_COLUMNS)

@@ -41,6 +41,14 @@ def test_first_values_and_orders_equal_sql(spark, out_dir):
     assert both.flag.max() == 1 and not (both.set_index(["subject_id", "hadm_id"]).flag.astype(bool) & ~ordered).any()
 
 
+def test_results_of_all_hours_are_not_shuffled_by_id(spark, capsys):
+    data_dir = scale_dir("odd")
+    starts = first_hours.spine_frame(spark, data_dir).select("subject_id", "hadm_id", "admittime")
+    first_hours.first_measured(spark, data_dir, starts).explain()
+    plan = capsys.readouterr().out
+    assert "labevent_id" in plan and "hashpartitioning(labevent_id" not in plan
+
+
 def test_later_measurements_and_orders_change_nothing(spark, out_dir):
     data_dir, cut = scale_dir("odd"), f"{out_dir}/cut"
     starts = first_hours.spine_frame(spark, data_dir).select("subject_id", "hadm_id", "admittime")

Shuffle each measurement series once in trajectory_features

Symptom: trajectory_features shuffled far more data than it read.
Evidence: every value went through six shuffles. Removing repeated results, ordering by time and ordering by value each ran on their own, and each ordering shuffled the rows twice to be safe for very long series.
Fix: the values are stored once after repeats are removed. All values of a series then meet in one task, which orders them by value and by time and sums up the features. Only series too long for a task, found in a sample, are still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1108 -> 992 s, shuffle 6.61 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.96 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4276 -> 3092 s, shuffle 40.80 -> 13.74 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 5.60 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1175 -> 1073 s, shuffle 7.18 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,6 +6,10 @@ partitioned on (group, order), so a large group spans many tasks. Each task comp
 and totals of its own block of each group. Only groups that cross a block boundary (fewer than
 the number of blocks) need more: a small broadcast table of their block offsets and whole totals.
 The blocks are checkpointed once so both uses agree on them.
+
+Where nearly all groups are short, as the series of measurements are, that costs two shuffles and a stored copy of
+every row for the sake of a few groups. `split_large_groups` tells those apart, and the others are
+ordered by a plain window.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ from pyspark.sql import functions as F
 
 from cohortspark.session import ensure_checkpoint_dir
 
+#: A group of so many rows is always fit for one task.
+SMALL_GROUP = 10_000
+
 
 def running_totals(
     df: DataFrame,
@@ -70,8 +77,34 @@ def running_totals(
 
 def group_positions(
     df: DataFrame, group_cols: list[str], order: list[Column], pos: str = "pos", total: str = "n",
-    partitions: int | None = None,
+    partitions: int | None = None, small: bool = False,
 ) -> DataFrame:
-    """0-based position of each row in its group by `order`, and the group's row count."""
+    """0-based position of each row in its group by `order`, and the group's row count.
+
+    `small` says that every group fits into a task: one shuffle on the group then does, which later steps by group share."""
+    if small:
+        whole = Window.partitionBy(*group_cols)
+        return df.withColumns({pos: F.row_number().over(whole.orderBy(*order)).cast("long") - 1, total: F.count(F.lit(1)).over(whole)})
     out = running_totals(df, group_cols, order, {"_cnt": F.lit(1).cast("long")}, partitions)
     return (out.withColumn(pos, F.col("_cnt") - 1).withColumnRenamed("_cnt_total", total).drop("_cnt"))
+
+
+def split_large_groups(df: DataFrame, group_cols: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit into a task, and the rows of the others (None if there are none).
+
+    A group is large if it has over SMALL_GROUP rows and over a tenth of an average shuffle partition. A sample of
+    about 500 rows per partition at most finds them, so their list is short too. A group near the limit may
+    come out on either side. `df` is read several times and must be stored.
+    """
+    partitions, n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count()
+    limit = max(SMALL_GROUP, n // (10 * partitions))
+    if n <= limit:
+        return df, None
+    share = min(1.0, 50 / limit)
+    sampled = df.select(*group_cols).sample(share, seed=1).groupBy(*group_cols).count()
+    found = sampled.filter(F.col("count") > share * limit).select(*group_cols)
+    rows = found.collect()
+    if not rows:
+        return df, None
+    large = F.broadcast(df.sparkSession.createDataFrame(rows, found.schema))
+    return df.join(large, group_cols, "left_anti"), df.join(large, group_cols, "left_semi")

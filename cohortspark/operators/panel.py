Compute labs and labels once in horizon_training_set

Symptom: horizon_training_set shuffled several times what it read.
Evidence: the summary of all lab results was computed four times: for the features, for the labels and twice for the patient split. Whole panel rows were shuffled to put a patient's stays in order, and the joins of the last step shuffled every feature's name with every row.
Fix: the lab summary and the outcome labels are stored once and shared. Only the columns that the kinetics use are put in order. Names are put beside the values after the last joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1649 -> 1520 s, shuffle 7.08 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6348 -> 4657 s, shuffle 46.05 -> 24.93 GB, spill 0.28 -> 0.29 GB, read 9.44 -> 5.96 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -100,7 +100,8 @@ def kinetics(panel: DataFrame, signals: dict[str, str], rules: dict[str, tuple[f
 
     `signals` maps output names to panel columns; `rules` is keyed by output name.
     """
-    ordered = order_panel(panel, entity, time, episode)
+    # The order is found by shuffling and storing whole rows, so only the columns used here go in.
+    ordered = order_panel(panel.select(*dict.fromkeys([entity, episode, time, *signals.values()])), entity, time, episode)
     vals: dict[str, Column] = {"_t": F.col(time)}
     for name, col in signals.items():
         vals[name] = F.col(col).cast("double")

@@ -59,10 +59,10 @@ def mean_columns(labels: list[str]) -> list[str]:
 
 
 def enriched_panel_frame(spark: SparkSession, data_dir: str, with_counts: bool = False,
-                         coded: str = "diagnoses_icd") -> DataFrame:
-    """The spine (optionally with bucket counts) left-joined to lab and vital summaries."""
+                         coded: str = "diagnoses_icd", labs: DataFrame | None = None) -> DataFrame:
+    """The spine (optionally with bucket counts) left-joined to lab (`labs` where a job has them already) and vital summaries."""
     base = bucket_counts_frame(spark, data_dir, coded) if with_counts else spine_frame(spark, data_dir)
-    return signals.enrich_spine(signals.enrich_spine(base, lab_summary_frame(spark, data_dir)),
+    return signals.enrich_spine(signals.enrich_spine(base, lab_summary_frame(spark, data_dir) if labs is None else labs),
                                 vital_summary_frame(spark, data_dir))
 
 

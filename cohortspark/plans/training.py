@@ -118,8 +118,10 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     return splits.stratified_folds(targets, "hadm_id", F.col("stratum"), k, SEED).select("hadm_id", "stratum", "fold")
 
 
-def patient_split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = panel_ops.horizon_labels(labels_panel_frame(spark, data_dir))
+def patient_split_frame(spark: SparkSession, data_dir: str, labels: DataFrame | None = None) -> DataFrame:
+    """The split by patient. `labels` are the horizon labels where a job has them already."""
+    if labels is None:
+        labels = panel_ops.horizon_labels(labels_panel_frame(spark, data_dir))
     per_adm = labels.groupBy("subject_id", "hadm_id").agg(
         F.max(F.when((F.col("horizon") == "48h") & (F.col("y") == 1), 1).otherwise(0)).alias("_event48"))
     return splits.entity_split(per_adm, "subject_id", F.col("_event48") == 1, 0.2, SEED)
@@ -231,9 +233,9 @@ def training_set_progression_export(spark: SparkSession, data_dir: str, out_dir:
 
 # ---- the horizon models' training set --------------------------------------------------------------
 
-def horizon_inputs(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+def horizon_inputs(spark: SparkSession, data_dir: str, path: str, labs: DataFrame | None = None) -> DataFrame:
     """Every admission's panel (stored under `path` first), horizon base features and kinetics without the columns that reveal an outcome."""
-    panel = write_and_read(enriched_panel_frame(spark, data_dir), path)
+    panel = write_and_read(enriched_panel_frame(spark, data_dir, labs=labs), path)
     base = features.horizon_base_features(panel)
     kinetics = panel_ops.kinetics(panel, presets.KINETIC_SIGNALS, presets.BURDEN_RULES).drop("admittime")
     known = features.drop_leakage(panel, ["admittime", "dischtime", "drg_codes", "drg_severity_raw", "drg_mortality_raw", "hospital_expire_flag", "label",
@@ -251,7 +253,10 @@ def horizon_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     root = output_path(spark, "horizon_training_set", out_dir, data_dir)
     panel_ops.validate_panel(spine_frame(spark, data_dir), strict=True)
-    table = horizon_inputs(spark, data_dir, f"{root}/panel")
+    # The features and the labels need the lab summary, the rows and the split need the labels: each is computed once and stored.
+    labs = write_and_read(lab_summary_frame(spark, data_dir), f"{root}/labs")
+    outcomes = write_and_read(panel_ops.horizon_labels(labels_panel_frame(spark, data_dir, labs)), f"{root}/labels")
+    table = horizon_inputs(spark, data_dir, f"{root}/panel", labs)
     by_age = F.array_position(F.array(*[F.lit(name) for _, _, name in presets.AGE_BANDS]), F.col("Age_Group"))
     table = table.withColumn("Age_Group", by_age.cast("string")).checkpoint(eager=True)
     names = sorted(set(table.columns) - set(KEYS))
@@ -269,6 +274,8 @@ def horizon_training_set(spark: SparkSession, data_dir: str, out_dir: str | None
     coded = prepare.attach_codes(filled, codes, texts, {"code": None})
     values = [F.struct(F.lit(c).alias("name"), F.col(f"{c}_code" if c in texts else c).cast("double").alias("value")) for c in names]
     outcome = F.struct("event", "horizon", "y", "censored")
-    labels = panel_ops.horizon_labels(labels_panel_frame(spark, data_dir)).groupBy(*KEYS).agg(F.sort_array(F.collect_list(outcome)).alias("labels"))
-    rows = coded.select(*KEYS, F.array(*values).alias("features")).join(labels, KEYS).join(patient_split_frame(spark, data_dir).select(*KEYS, "split"), KEYS)
+    labels = outcomes.groupBy(*KEYS).agg(F.sort_array(F.collect_list(outcome)).alias("labels"))
+    split = patient_split_frame(spark, data_dir, outcomes).select(*KEYS, "split")
+    # Names are put beside the values after the joins, which would shuffle them with every row.
+    rows = coded.join(labels, KEYS).join(split, KEYS).select(*KEYS, F.array(*values).alias("features"), "labels", "split")
     return write_and_read(rows, f"{root}/rows")

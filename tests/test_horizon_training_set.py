@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from cohortspark import presets
+from cohortspark.operators import panel, signals
 from cohortspark.plans import reference_sql, training
 from tests.helpers import duck, scale_dir
 
@@ -45,3 +46,13 @@ def test_equals_parts_from_sql(spark, out_dir, sf):
     assert labels == {k: list(rows.itertuples(index=False, name=None)) for k, rows in expected}
     assert found.toPandas().groupby("subject_id").split.nunique().max() == 1
     assert spark.read.parquet(f"{out_dir}/fills").count() == len(stored)
+
+
+def test_lab_results_and_wide_rows_are_shuffled_once(spark, out_dir, monkeypatch):
+    read, ordered = [], []
+    values, order = signals.labeled_lab_values, panel.order_panel
+    monkeypatch.setattr(signals, "labeled_lab_values", lambda *a, **k: read.append(a) or values(*a, **k))
+    monkeypatch.setattr(panel, "order_panel", lambda df, *a: ordered.append(df.columns) or order(df, *a))
+    training.horizon_training_set(spark, scale_dir("sf0.001"), out_dir)
+    assert len(read) == 1
+    assert [set(columns) for columns in ordered] == [{*KEYS, "admittime", *presets.KINETIC_SIGNALS.values()}]
